@@ -11,10 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def seeded_hash(key: Column | str, seed: int) -> Column:
-    """Hex md5 of the seed and key; sorts as a uniform random order."""
+def seeded_hash(key: Column | str, seed: int, salt: str = "") -> Column:
+    """Hex md5 of ``"<seed>:<key>"`` (``"<seed>:<salt>:<key>"`` with a salt);
+    sorts as a uniform random order. Different salts give independent draws
+    from one seed, so a sample and a later split of it do not correlate."""
     k = F.col(key) if isinstance(key, str) else key
-    return F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
+    prefix = f"{seed}:{salt}:" if salt else f"{seed}:"
+    return F.md5(F.concat(F.lit(prefix), k.cast("string")))
 
 
 def hash_threshold(fraction: float) -> str:
