@@ -47,24 +47,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or persist intermediate tables write below it.
-    When the setting is missing on a local-mode session (tests, a laptop) a
-    fresh local folder is used and recorded in the session; on a cluster a
-    missing setting is an error, because a machine-local folder would not be
-    visible to other executors.
+    The folder comes from the session (the launch setting, or an earlier
+    ``setCheckpointDir``). When neither exists on a local-mode session
+    (tests, a laptop) a fresh local folder is used and recorded in the
+    context; on a cluster a missing setting is an error, because a
+    machine-local folder would not be visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="reviewlab-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlab-checkpoint-"))
+    return sc.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

@@ -1,0 +1,68 @@
+"""Per-review state functions for ``applyInPandasWithState``.
+
+Each function sees one review_id's new records of a micro-batch (usually
+one or two rows) and its stored state, so the Python work per key is tiny
+and the state store, partitioned by review_id, spreads across tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool",
+                  "text", "date", "ingested_at"]
+
+FIRST_ARRIVAL_STATE = "seen boolean"
+
+# Current version of a review: its version key and what the aggregates need.
+VERSION_STATE = ("ingested_us long, stars double, text string, review_date string, "
+                 "business_id string")
+CHANGE_SCHEMA = "review_id string, business_id string, review_date string, stars double, sign int"
+
+
+def _ordered(pdf: pd.DataFrame, time_col: str) -> pd.DataFrame:
+    """Rows in version order, oldest first; null stars and text sort lowest."""
+    return pdf.sort_values([time_col, "stars", "text"], ascending=True, na_position="first",
+                           kind="mergesort")
+
+
+def first_arrival(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit a review's first record once: the earliest arrival, ties going
+    to the smallest stars and text; later records of a seen id emit nothing."""
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    if state.exists or pdf.empty:
+        return
+    state.update((True,))
+    yield _ordered(pdf, "ingested_at").iloc[[0]][REVIEW_COLUMNS]
+
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
+
+
+def version_changes(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep a review's current version (latest arrival; ties: greatest stars,
+    then greatest text) and emit a retraction of the old version and an
+    insertion of the new one whenever it changes."""
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    if pdf.empty:
+        return
+    rows = pdf[["ingested_us", "stars", "text", "review_date", "business_id"]]
+    if state.exists:
+        old = state.get
+        rows = pd.concat([pd.DataFrame([old], columns=rows.columns), rows], ignore_index=True)
+    newest = _ordered(rows, "ingested_us").iloc[-1]
+    ts, stars, text, day, business = (_none(newest[c]) for c in rows.columns)
+    new = (int(ts) if ts is not None else None, float(stars) if stars is not None else None,
+           text, day, business)
+    out = []
+    if state.exists:
+        old = tuple(_none(v) for v in state.get)
+        if old[:3] == new[:3]:
+            return
+        out.append((key[0], old[4], old[3], old[1], -1))
+    out.append((key[0], new[4], new[3], new[1], 1))
+    state.update(new)
+    yield pd.DataFrame(out, columns=["review_id", "business_id", "review_date", "stars", "sign"])
