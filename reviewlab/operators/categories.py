@@ -115,13 +115,16 @@ def category_counts_by_city(restaurants: DataFrame) -> DataFrame:
                  F.avg("stars").alias("average_stars")))
 
 
-def approx_distinct_reviewers_per_category(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per tag.
-
-    Sketches merge across partitions, so a tag with billions of reviews costs
-    a fixed-size sketch per task; ``rsd`` is the relative standard deviation.
+def approx_distinct_reviewers_per_category(facts: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct users per tag.
+
+    Each task builds one fixed-size sketch per tag and sketches merge across
+    partitions, so a tag with billions of reviews costs no task more than its
+    share. The sketch keeps small sets as a list of 26-bit hash coupons, so
+    tags with few reviewers are counted almost exactly; with 2^16 buckets the
+    relative standard error of large counts is about 0.4%.
     """
     return (explode_tags(facts.select("user_id", "categories"))
             .groupBy("category")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double")
-                 .alias("reviewers_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))
+                 .cast("double").alias("reviewers_estimate")))
