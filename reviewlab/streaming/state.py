@@ -7,9 +7,15 @@ and the state store, partitioned by review_id, spreads across tasks.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
+
+# These functions run in Spark's Python workers. Shipping this module by
+# value means executors need pandas and PySpark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool",
                   "text", "date", "ingested_at"]
@@ -20,6 +26,7 @@ FIRST_ARRIVAL_STATE = "seen boolean"
 VERSION_STATE = ("ingested_us long, stars double, text string, review_date string, "
                  "business_id string")
 CHANGE_SCHEMA = "review_id string, business_id string, review_date string, stars double, sign int"
+_VERSION_COLUMNS = ("ingested_us", "stars", "text", "review_date", "business_id")
 
 
 def _ordered(pdf: pd.DataFrame, time_col: str) -> pd.DataFrame:
@@ -28,14 +35,22 @@ def _ordered(pdf: pd.DataFrame, time_col: str) -> pd.DataFrame:
                            kind="mergesort")
 
 
+def _one_frame(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(pdfs)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
 def first_arrival(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Emit a review's first record once: the earliest arrival, ties going
     to the smallest stars and text; later records of a seen id emit nothing."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists or pdf.empty:
+    if state.exists:
+        return
+    pdf = _one_frame(pdfs)
+    if pdf.empty:
         return
     state.update((True,))
-    yield _ordered(pdf, "ingested_at").iloc[[0]][REVIEW_COLUMNS]
+    # Most reviews arrive once per batch: no ordering needed then.
+    yield pdf if len(pdf) == 1 else _ordered(pdf, "ingested_at").iloc[[0]]
 
 
 def _none(v):
@@ -46,15 +61,15 @@ def version_changes(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
     """Keep a review's current version (latest arrival; ties: greatest stars,
     then greatest text) and emit a retraction of the old version and an
     insertion of the new one whenever it changes."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
+    pdf = _one_frame(pdfs)
     if pdf.empty:
         return
-    rows = pdf[["ingested_us", "stars", "text", "review_date", "business_id"]]
+    rows = pdf[list(_VERSION_COLUMNS)]
     if state.exists:
-        old = state.get
-        rows = pd.concat([pd.DataFrame([old], columns=rows.columns), rows], ignore_index=True)
-    newest = _ordered(rows, "ingested_us").iloc[-1]
-    ts, stars, text, day, business = (_none(newest[c]) for c in rows.columns)
+        rows = pd.concat([pd.DataFrame([state.get], columns=_VERSION_COLUMNS), rows],
+                         ignore_index=True)
+    newest = rows.iloc[0] if len(rows) == 1 else _ordered(rows, "ingested_us").iloc[-1]
+    ts, stars, text, day, business = (_none(newest[c]) for c in _VERSION_COLUMNS)
     new = (int(ts) if ts is not None else None, float(stars) if stars is not None else None,
            text, day, business)
     out = []
