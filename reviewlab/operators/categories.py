@@ -128,3 +128,13 @@ def approx_distinct_reviewers_per_category(facts: DataFrame, lg_config_k: int =
             .groupBy("category")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))
                  .cast("double").alias("reviewers_estimate")))
+
+
+def category_rating_trend(facts: DataFrame) -> DataFrame:
+    """Reviews and mean review stars per tag and year the review was written.
+
+    ``facts`` carries ``review_year``. Shows which cuisines gain or lose
+    favour over time; one partial aggregation over (tag, year).
+    """
+    return (category_stats(facts.where(F.col("review_year").isNotNull()), "review_year")
+            .select("category", "review_year", F.col("count").alias("reviews"), "average_rating"))

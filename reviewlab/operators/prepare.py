@@ -21,13 +21,14 @@ def prepare_restaurants(businesses: DataFrame) -> DataFrame:
                     "business_id", "categories"))
 
 
-def prepare_reviews(current: DataFrame) -> DataFrame:
+def prepare_reviews(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Current reviews projected to rating, ids and full text plus its length
-    in code points (null for null text, 0 for empty)."""
+    in code points (null for null text, 0 for empty); ``carry`` keeps extra
+    columns."""
     return current.select(
         F.col("stars").alias("review_star_rating"), "user_id", "business_id",
         "review_id", code_points("text").alias("length_of_review_text"),
-        F.col("text").alias("review_text"))
+        F.col("text").alias("review_text"), *carry)
 
 
 def prepare_users(reviewers: DataFrame) -> DataFrame:

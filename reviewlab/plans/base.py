@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlab.functions.calendar import year_of
 from reviewlab.operators.cleaning import current_reviews
 from reviewlab.operators.prepare import (is_restaurant, prepare_restaurants,
                                          prepare_reviews, prepare_users, review_facts)
@@ -15,10 +16,12 @@ def current_reviews_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_reviews(load_table(spark, data_dir, "reviews"))
 
 
-def facts_of(spark: SparkSession, data_dir: str, with_state: bool = False) -> DataFrame:
+def facts_of(spark: SparkSession, data_dir: str, with_state: bool = False,
+             with_year: bool = False) -> DataFrame:
     """The review fact table built from the raw tables of ``data_dir``.
 
-    With ``with_state`` the restaurant's lower-cased state is carried along.
+    With ``with_state`` the restaurant's lower-cased state is carried along,
+    with ``with_year`` the year the review was written.
     """
     businesses = load_table(spark, data_dir, "businesses")
     restaurants = prepare_restaurants(businesses)
@@ -26,9 +29,16 @@ def facts_of(spark: SparkSession, data_dir: str, with_state: bool = False) -> Da
         restaurants = (businesses.where(is_restaurant())
                        .select(F.col("stars").alias("business_star_rating"), "business_id",
                                "categories", F.lower("state").alias("state")))
-    reviews = prepare_reviews(current_reviews_of(spark, data_dir))
+    current = current_reviews_of(spark, data_dir)
+    carry: tuple[str, ...] = ("state",) if with_state else ()
+    if with_year:
+        current = current.withColumn("review_year", year_of("date"))
+        reviews = prepare_reviews(current, carry=("review_year",))
+        carry += ("review_year",)
+    else:
+        reviews = prepare_reviews(current)
     users = prepare_users(load_table(spark, data_dir, "reviewers"))
-    return review_facts(restaurants, reviews, users, ("state",) if with_state else ())
+    return review_facts(restaurants, reviews, users, carry)
 
 
 # --- Reference SQL building blocks (DuckDB) ---------------------------------

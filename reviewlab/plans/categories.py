@@ -65,6 +65,14 @@ def category_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.category_counts_by_city(restaurant_locations(load_table(spark, data_dir, "businesses")))
 
 
+def category_rating_trend(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Reviews and mean stars per restaurant tag and year written."""
+    df = ops.category_rating_trend(facts_of(spark, data_dir, with_year=True))
+    if out:
+        write_report(df, out, order=["category", "review_year"])
+    return df
+
+
 def approx_distinct_reviewers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reviewers per restaurant tag."""
     return ops.approx_distinct_reviewers_per_category(facts_of(spark, data_dir))
@@ -155,3 +163,14 @@ SELECT review_star_rating, count(*) AS reviews,
 FROM facts WHERE review_star_rating IS NOT NULL AND length_of_review_text IS NOT NULL
 GROUP BY review_star_rating
 """
+
+CATEGORY_RATING_TREND_SQL = "WITH " + FACT_TAGS_CTE + """,
+years AS (
+  SELECT review_id,
+         CAST(year(CAST(try_strptime(split_part(date, ' ', 1), '%Y-%m-%d') AS DATE)) AS INTEGER)
+           AS review_year
+  FROM current_reviews)
+SELECT t.category, y.review_year, count(*) AS reviews, avg(t.review_star_rating) AS average_rating
+FROM fact_tags t JOIN years y ON y.review_id = t.review_id
+WHERE y.review_year IS NOT NULL GROUP BY t.category, y.review_year
+"""
