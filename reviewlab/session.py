@@ -10,9 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings that matter for this workload at any scale: adaptive execution
 # re-plans joins and coalesces shuffle partitions from runtime sizes, the
-# skew-join rule splits the partitions of very hot businesses or users, and
-# UTC keeps text timestamps and timestamp_ntz columns aligned.
+# skew-join rule splits the partitions of very hot businesses or users, UTC
+# keeps text timestamps and timestamp_ntz columns aligned, and streaming
+# state (one entry per review id) lives in RocksDB on local disk rather than
+# on the executor heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
