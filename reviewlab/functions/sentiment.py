@@ -57,8 +57,18 @@ class ReviewRule:
     max_exclamations: int = 4
 
 
+# Spark looks a key up in a map by scanning its keys, so the lexicon is held
+# as a map of hash buckets to small maps: a lookup scans the bucket numbers
+# and then one bucket's terms, about B + N / B comparisons instead of N.
+LEXICON_BUCKETS = 64
+
+
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(LEXICON_BUCKETS)).cast("int")
+
+
 def lexicon_map(lexicon: DataFrame) -> Column:
-    """The lexicon as one map term -> struct(kind, valence, subjectivity).
+    """The lexicon as map bucket -> map term -> struct(kind, valence, subjectivity).
 
     It is a scalar subquery: Spark evaluates it once per query and ships the
     value to every task, as with a broadcast. The lexicon is a fixed word
@@ -67,14 +77,20 @@ def lexicon_map(lexicon: DataFrame) -> Column:
     entry = F.struct(F.col("kind").cast("string").alias("kind"),
                      F.col("valence").cast("double").alias("valence"),
                      F.col("subjectivity").cast("double").alias("subjectivity"))
-    return lexicon.select(F.map_from_entries(F.collect_list(F.struct(F.col("term"), entry)))).scalar()
+    buckets = (lexicon.groupBy(_bucket(F.col("term")).alias("bucket"))
+               .agg(F.map_from_entries(F.collect_list(F.struct(F.col("term"), entry))).alias("terms")))
+    return buckets.select(F.map_from_entries(F.collect_list(F.struct("bucket", "terms")))).scalar()
+
+
+def lookup(lex: Column, term: Column) -> Column:
+    """The lexicon entry of a lower-cased term, or null."""
+    return F.try_element_at(F.try_element_at(lex, _bucket(term)), term)
 
 
 def looked_up_tokens(text: Column, lex: Column) -> Column:
     """Array of struct(o: original token, e: lexicon entry or null)."""
     return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0),
-                       lambda o: F.struct(o.alias("o"),
-                                          F.try_element_at(lex, F.lower(o)).alias("e")))
+                       lambda o: F.struct(o.alias("o"), lookup(lex, F.lower(o)).alias("e")))
 
 
 def _kind_is(entry: Column, kind: str) -> Column:
