@@ -6,9 +6,35 @@ Each takes ``(spark, data_dir)`` and covers every document with its whole text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewlab.llm.decontamination import contamination
+from reviewlab.llm.mixing import mix_sources
 from reviewlab.llm.near_duplicates import near_duplicates
-from reviewlab.sources.tables import load_table
+from reviewlab.llm.sharding import assign_shards, number_slots, stored_size
+from reviewlab.sources.tables import load_table, load_tables
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in passages of the benchmark."""
+    docs, items = load_tables(spark, data_dir, "documents", "benchmark")
+    return contamination(spark, docs, items)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents in each pass of a mixture that reads small sources up to twice."""
+    mixed = mix_sources(spark, load_table(spark, data_dir, "documents"), max_repeats=2.0)
+    return mixed.select("doc_id", "source", "pass", "place")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen shards of near-equal bytes, with each document's place in its shard."""
+    sharded = assign_shards(spark, load_table(spark, data_dir, "documents"), shards=16)
+    rows = sharded.select("doc_id", "shard", stored_size(F.col("text")).alias("size"),
+                          F.crc32("text").alias("text_crc32"))
+    return number_slots(spark, rows).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
