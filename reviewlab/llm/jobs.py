@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlab.llm.backoff_scores import backoff_scores
 from reviewlab.llm.decontamination import contamination
 from reviewlab.llm.fingerprints import build_lexicon, compare_fingerprints
 from reviewlab.llm.language import language_model, predict_language
@@ -19,6 +20,11 @@ from reviewlab.llm.subword_classifier import not_in_fold
 from reviewlab.sources.tables import load_table, load_tables
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the corpus's own word pairs predict each document."""
+    return backoff_scores(load_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in passages of the benchmark."""
     docs, items = load_tables(spark, data_dir, "documents", "benchmark")

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from reviewlab.llm.subword_classifier import SubwordModel, train, training_sample
 from reviewlab.llm.text_hashing import small_batches
 
-ROWS_PER_LABEL = 1500
+ROWS_PER_LABEL = 1000  # up to a thousand, Spark ranks within each task before it shuffles
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, labels: DataFrame,
