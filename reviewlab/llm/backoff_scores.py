@@ -6,8 +6,9 @@ all places of the first. Pairs seen less than twice are not in the model; there
 
 Words are hashed into a vocabulary of fixed size, whose counts every task can hold. Pair counts
 grow with the corpus and stay distributed: the pairs of all texts are dealt out by hash, and
-where they meet they are counted, scored and summed per document. Pairs that are common
-everywhere are counted first and scored on the spot, so that none of them fills one task.
+where they meet they are counted and scored, and the sums go back to the batch that the
+documents came from. Pairs that are common everywhere are counted first and scored on the
+spot, so that none of them fills one task.
 """
 
 from __future__ import annotations
@@ -110,7 +111,8 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
             starts = np.flatnonzero(np.diff(first))
             known[starts] += log_seen[words[first[starts]]] - np.log(all_words)
             # Known scores need no meeting; they go to any group, here under a negative number.
-            packed = [(-1 - int(ids[0]) % groups, ids.tobytes(), np.diff(first).tobytes(),
+            home = int(ids[0])
+            packed = [(-1 - home % groups, home, ids.tobytes(), np.diff(first).tobytes(),
                        known.tobytes(), b"")]
             pairs, owner = pairs[~there], owner[~there]
             group = (mix(pairs.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
@@ -119,30 +121,41 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
             for g in np.flatnonzero(np.diff(ends)):
                 mine = order[ends[g]:ends[g + 1]]
                 texts, sizes = np.unique(owner[mine], return_counts=True)
-                packed.append((int(g), ids[texts].tobytes(), sizes.tobytes(),
+                packed.append((int(g), home, ids[texts].tobytes(), sizes.tobytes(),
                                (pairs[mine] & 0xFFFFFFFF).astype(np.uint32).tobytes(),
                                (pairs[mine] >> 32).astype(np.uint16).tobytes()))
             yield pa.record_batch([pa.array(column) for column in zip(*packed)], dealt)
 
     def meet(table: pa.Table) -> pa.Table:
         """Count the pairs of one group over all documents, and sum their scores per document."""
-        group, ids, sizes, low, high = (table.column(c).to_pylist() for c in dealt.names)
-        ids, sizes = (np.frombuffer(b"".join(x), np.int64) for x in (ids, sizes))
+        group, home, ids, sizes, low, high = (table.column(c).to_pylist() for c in dealt.names)
         if group[0] < 0:
-            return scored(ids, sizes, np.frombuffer(b"".join(low)))
+            return pa.table([pa.array(x) for x in (home, ids, sizes, low)], answers)
         pairs = (np.frombuffer(b"".join(high), np.uint16).astype(np.int64) << 32
                  | np.frombuffer(b"".join(low), np.uint32))
         found, where, n = np.unique(pairs, return_inverse=True, return_counts=True)
-        sums = np.add.reduceat(score(found, n)[where], np.cumsum(sizes) - sizes)
-        return scored(ids, np.zeros(len(ids), np.int64), sums)
-
-    def scored(ids: np.ndarray, n_words: np.ndarray, sums: np.ndarray) -> pa.Table:
-        return pa.table([pa.array(ids), pa.array(n_words), pa.array(sums)],
+        counts = np.frombuffer(b"".join(sizes), np.int64)
+        sums = np.add.reduceat(score(found, n)[where], np.cumsum(counts) - counts)
+        ends = np.cumsum([len(x) // 8 for x in ids])
+        return pa.table([pa.array(home), pa.array(ids), pa.array([bytes(len(x)) for x in ids]),
+                         pa.array([part.tobytes() for part in np.split(sums, ends[:-1])])], answers)
+
+    def gather(table: pa.Table) -> pa.Table:
+        """Add up what the groups found for the documents of one batch."""
+        ids, n_words, sums = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
+                              for c, kind in (("ids", np.int64), ("words", np.int64), ("sums", np.float64)))
+        found, where = np.unique(ids, return_inverse=True)
+        total = np.zeros(len(found), np.int64)
+        np.add.at(total, where, n_words)
+        return pa.table([pa.array(found), pa.array(total), pa.array(np.bincount(where, sums))],
                         ["doc_id", "n_words", "log_score"])
 
-    dealt = pa.schema([("group", pa.int64()), ("ids", pa.binary()), ("sizes", pa.binary()),
-                       ("low", pa.binary()), ("high", pa.binary())])
-    return (docs.mapInArrow(deal, "group long, ids binary, sizes binary, low binary, high binary")
-            .groupBy("group").applyInArrow(meet, "doc_id long, n_words long, log_score double")
+    answers = ["home", "ids", "words", "sums"]
+    dealt = pa.schema([("group", pa.int64()), ("home", pa.int64()), ("ids", pa.binary()),
+                       ("sizes", pa.binary()), ("low", pa.binary()), ("high", pa.binary())])
+    return (docs.mapInArrow(deal, "group long, home long, ids binary, sizes binary, "
+                                 "low binary, high binary")
+            .groupBy("group").applyInArrow(meet, "home long, ids binary, words binary, sums binary")
+            .groupBy("home").applyInArrow(gather, "doc_id long, n_words long, log_score double")
             .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
             .withColumn("mean_log_score", F.expr("try_divide(log_score, n_words)")))
