@@ -65,7 +65,7 @@ def rare_anchors(spark: SparkSession, docs: DataFrame, items: DataFrame,
     """Places in the items to search from: the rarest word of each window of ``window`` words.
 
     Columns: item_id, need, term, before (the words that precede it, nearest first), after.
-    A window with a word that no document has cannot occur and gives none.
+    Words that no document has are passed over; the rest of such a window can still be met nearby.
     """
     items = item_words(items).withColumn("need", F.least(F.size("words"), F.lit(window)))
     items = stage_table(spark, items, "benchmark-items")
@@ -81,13 +81,11 @@ def rare_anchors(spark: SparkSession, docs: DataFrame, items: DataFrame,
 
     starts = F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - F.col("need") + 1),
                                   F.least("at", F.size("words") - F.col("need"))))
-    chosen = (places.join(counts, "term", "left")
-              .select("item_id", "words", "need", "at", "term", F.coalesce("n", F.lit(0)).alias("n"),
-                      starts.alias("start"))
+    chosen = (places.join(counts, "term")
+              .select("item_id", "words", "need", "at", "term", "n", starts.alias("start"))
               .groupBy("item_id", "words", "need", "start")
-              .agg(F.min_by(F.struct("at", "term"), F.struct("n", "at")).alias("rarest"),
-                   F.min("n").alias("n"))
-              .where("n > 0").select("item_id", "words", "need", "rarest.*").distinct())
+              .agg(F.min_by(F.struct("at", "term"), F.struct("n", "at")).alias("rarest"))
+              .select("item_id", "words", "need", "rarest.*").distinct())
     at, reach = F.col("at"), window - 1
     before = F.reverse(F.slice("words", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach))))
     anchors = chosen.select("item_id", "need", "term", before.alias("before"),
