@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlab.sources.staging import stage_table
+
 # Version order of a review record: the latest arrival wins; ties go to the
 # greater stars, then the greater text, nulls lowest. The remaining columns
 # only make the choice total when two different records tie on all three.
@@ -30,3 +32,27 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
             .withColumn("_version", F.row_number().over(w))
             .where(F.col("_version") == 1)
             .drop("_version"))
+
+
+def current_columns(spark: SparkSession, reviews: DataFrame, columns: list[str]) -> DataFrame:
+    """``review_id`` and ``columns`` of the current reviews, without moving their text.
+
+    The latest record is found by arrival and stars alone. Only reviews whose latest records
+    tie on both and differ in a wanted column are looked up with their text, which then decides as
+    in :func:`current_reviews`.
+    """
+    order = Window.partitionBy("review_id").orderBy(*version_order()[:2])
+    wanted = ["review_id", *columns]
+    latest = (reviews.select(*dict.fromkeys([*wanted, *VERSION_COLUMNS[:2]]))
+              .withColumn("_version", F.rank().over(order)).where(F.col("_version") == 1)
+              .select(*wanted).distinct()
+              .withColumn("_ties", F.count("*").over(Window.partitionBy("review_id"))))
+    latest = stage_table(spark, latest, "current-columns")
+    tied = latest.where("_ties > 1").select("review_id").distinct()
+    clear = latest.where("_ties = 1").drop("_ties")
+    if tied.isEmpty():
+        return clear
+    # A null id is a review like any other, so the ids are compared null-safe.
+    ids = stage_table(spark, tied.withColumnRenamed("review_id", "_id"), "tied-reviews")
+    texts = reviews.join(ids, reviews["review_id"].eqNullSafe(ids["_id"]), "left_semi")
+    return clear.union(current_reviews(texts).select(*wanted))

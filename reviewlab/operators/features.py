@@ -67,16 +67,11 @@ def pair_features(facts: DataFrame, users: DataFrame, businesses: DataFrame) ->
             .select(*PAIR_COLUMNS))
 
 
-def pair_features_from_scored(scored_facts: DataFrame) -> DataFrame:
-    """Profiles over ``scored_facts`` attached to the same facts."""
-    return pair_features(scored_facts, user_profiles(scored_facts), business_profiles(scored_facts))
-
-
 _MEASURES = {"review_len": "length_of_review_text", "polarity": "polarity",
              "subjectivity": "subjectivity"}
 
 
-def _sums(scored_facts: DataFrame, key: str, side: str) -> DataFrame:
+def measure_sums(scored_facts: DataFrame, key: str, side: str) -> DataFrame:
     aggs = []
     for name, col in _MEASURES.items():
         aggs.append(F.sum(col).alias(f"_{side}_{name}_sum"))
@@ -84,18 +79,18 @@ def _sums(scored_facts: DataFrame, key: str, side: str) -> DataFrame:
     return scored_facts.groupBy(key).agg(*aggs)
 
 
-def pair_features_leave_one_out(scored_facts: DataFrame) -> DataFrame:
+def pair_features_leave_one_out(scored_facts: DataFrame, users: DataFrame,
+                                businesses: DataFrame) -> DataFrame:
     """Pair features whose averages leave out the row's own review.
 
     Each average is (group sum - own value) / (group count - own count), from
-    one grouped sum and count per side; when no other fact has a value the
+    one grouped sum and count per side (:func:`measure_sums` by ``user_id`` with
+    side ``u``, by ``business_id`` with side ``b``); when no other fact has a value the
     measure's mean over all facts is used. The global means are one scalar
     subquery, so nothing is collected or cross-joined.
     """
     overall = scored_facts.select(F.struct(*[F.avg(c).alias(n) for n, c in _MEASURES.items()])).scalar()
-    joined = (scored_facts
-              .join(_sums(scored_facts, "user_id", "u"), "user_id")
-              .join(_sums(scored_facts, "business_id", "b"), "business_id"))
+    joined = scored_facts.join(users, "user_id").join(businesses, "business_id")
 
     def loo(side: str, name: str) -> F.Column:
         own = F.col(_MEASURES[name]).cast("double")

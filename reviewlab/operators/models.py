@@ -177,6 +177,5 @@ def predict_ratings(model: PipelineModel, df: DataFrame, features: list[str],
                     key: str = "review_id") -> DataFrame:
     """Score every row with no null feature: key and the raw prediction."""
     complete = df.where(is_complete(features))
-    if log.isEnabledFor(logging.INFO):
-        log.info("left out %d rows with a null feature", df.where(~is_complete(features)).count())
+    log.warning("left out %d rows with a null feature", df.where(~is_complete(features)).count())
     return model.transform(complete).select(key, F.col("prediction").cast("double"))

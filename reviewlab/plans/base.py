@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlab.functions.calendar import year_of
-from reviewlab.operators.cleaning import current_reviews
+from reviewlab.operators.cleaning import current_columns, current_reviews
 from reviewlab.operators.prepare import (is_restaurant, prepare_restaurants,
                                          prepare_reviews, prepare_users, review_facts)
 from reviewlab.sources.tables import load_table
@@ -16,12 +16,17 @@ def current_reviews_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_reviews(load_table(spark, data_dir, "reviews"))
 
 
+def current_columns_of(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return current_columns(spark, load_table(spark, data_dir, "reviews"), list(columns))
+
+
 def facts_of(spark: SparkSession, data_dir: str, with_state: bool = False,
-             with_year: bool = False) -> DataFrame:
+             with_year: bool = False, with_text: bool = True) -> DataFrame:
     """The review fact table built from the raw tables of ``data_dir``.
 
     With ``with_state`` the restaurant's lower-cased state is carried along,
-    with ``with_year`` the year the review was written.
+    with ``with_year`` the year the review was written. Without ``with_text`` the review's text
+    and length are null, and the text is neither read nor moved.
     """
     businesses = load_table(spark, data_dir, "businesses")
     restaurants = prepare_restaurants(businesses)
@@ -29,7 +34,11 @@ def facts_of(spark: SparkSession, data_dir: str, with_state: bool = False,
         restaurants = (businesses.where(is_restaurant())
                        .select(F.col("stars").alias("business_star_rating"), "business_id",
                                "categories", F.lower("state").alias("state")))
-    current = current_reviews_of(spark, data_dir)
+    if with_text:
+        current = current_reviews_of(spark, data_dir)
+    else:
+        current = current_columns_of(spark, data_dir, "user_id", "business_id", "stars", "date")
+        current = current.withColumn("text", F.lit(None).cast("string"))
     carry: tuple[str, ...] = ("state",) if with_state else ()
     if with_year:
         current = current.withColumn("review_year", year_of("date"))

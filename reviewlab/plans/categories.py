@@ -30,7 +30,7 @@ def category_frequency(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def category_average_rating(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Mean review rating per restaurant tag."""
-    df = ops.category_average_rating(facts_of(spark, data_dir))
+    df = ops.category_average_rating(facts_of(spark, data_dir, with_text=False))
     if out:
         write_report(df, out)
     return df
@@ -39,7 +39,7 @@ def category_average_rating(spark: SparkSession, data_dir: str, out: str | None
 def top_categories(spark: SparkSession, data_dir: str, k: int = 100,
                    out: str | None = None) -> DataFrame:
     """The k restaurant tags with the most reviews."""
-    df = ops.top_categories(facts_of(spark, data_dir), k)
+    df = ops.top_categories(facts_of(spark, data_dir, with_text=False), k)
     if out:
         write_report(df, out)
     return df
@@ -49,7 +49,7 @@ def category_ranking(spark: SparkSession, data_dir: str, top: int = 100,
                      out: str | None = None) -> DataFrame:
     """Flagship report: which restaurant categories are both popular and well
     rated, from the three raw tables in one plan."""
-    df = ops.category_ranking(facts_of(spark, data_dir), top)
+    df = ops.category_ranking(facts_of(spark, data_dir, with_text=False), top)
     if out:
         write_report(df, out)
     return df
@@ -57,7 +57,7 @@ def category_ranking(spark: SparkSession, data_dir: str, top: int = 100,
 
 def state_category_ranking(spark: SparkSession, data_dir: str, per_state: int = 10) -> DataFrame:
     """Category ranking within each state."""
-    return ops.state_category_ranking(facts_of(spark, data_dir, with_state=True), per_state)
+    return ops.state_category_ranking(facts_of(spark, data_dir, with_state=True, with_text=False), per_state)
 
 
 def category_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def category_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_rating_trend(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Reviews and mean stars per restaurant tag and year written."""
-    df = ops.category_rating_trend(facts_of(spark, data_dir, with_year=True))
+    df = ops.category_rating_trend(facts_of(spark, data_dir, with_year=True, with_text=False))
     if out:
         write_report(df, out, order=["category", "review_year"])
     return df
@@ -75,7 +75,7 @@ def category_rating_trend(spark: SparkSession, data_dir: str, out: str | None =
 
 def approx_distinct_reviewers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reviewers per restaurant tag."""
-    return ops.approx_distinct_reviewers_per_category(facts_of(spark, data_dir))
+    return ops.approx_distinct_reviewers_per_category(facts_of(spark, data_dir, with_text=False))
 
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

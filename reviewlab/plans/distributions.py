@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlab.operators import distributions as ops
-from reviewlab.plans.base import CURRENT_REVIEWS_CTE, current_reviews_of
+from reviewlab.plans.base import CURRENT_REVIEWS_CTE, current_columns_of
 from reviewlab.sources.reports import write_report
 from reviewlab.sources.tables import load_table
 
@@ -20,7 +20,7 @@ def user_activity_histogram(spark: SparkSession, data_dir: str, out: str | None
 
 def rating_histogram(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Share of current reviews per star band."""
-    df = ops.rating_histogram(current_reviews_of(spark, data_dir))
+    df = ops.rating_histogram(current_columns_of(spark, data_dir, "stars"))
     if out:
         write_report(df, out)
     return df

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlab.operators import trends as ops
-from reviewlab.plans.base import CURRENT_REVIEWS_CTE, current_reviews_of
+from reviewlab.plans.base import CURRENT_REVIEWS_CTE, current_columns_of
 from reviewlab.sources.reports import write_report
 from reviewlab.sources.tables import load_table
 
@@ -18,12 +18,12 @@ def _report(df: DataFrame, out: str | None) -> DataFrame:
 
 def reviews_per_day(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Reviews written per calendar day."""
-    return _report(ops.reviews_per_day(current_reviews_of(spark, data_dir)), out)
+    return _report(ops.reviews_per_day(current_columns_of(spark, data_dir, "date")), out)
 
 
 def reviews_per_year(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Reviews written per calendar year."""
-    return _report(ops.reviews_per_year(current_reviews_of(spark, data_dir)), out)
+    return _report(ops.reviews_per_year(current_columns_of(spark, data_dir, "date")), out)
 
 
 def signups_per_day(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -38,7 +38,8 @@ def signups_per_year(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def daily_growth(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Reviews and sign-ups per day, side by side."""
-    df = ops.daily_growth(current_reviews_of(spark, data_dir), load_table(spark, data_dir, "reviewers"))
+    df = ops.daily_growth(current_columns_of(spark, data_dir, "date"),
+                          load_table(spark, data_dir, "reviewers"))
     if out:
         df.write.mode("overwrite").parquet(out)
     return df
@@ -46,7 +47,7 @@ def daily_growth(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def cumulative_yearly_growth(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Reviews and sign-ups per year with running totals."""
-    df = ops.cumulative_yearly_growth(current_reviews_of(spark, data_dir),
+    df = ops.cumulative_yearly_growth(current_columns_of(spark, data_dir, "date"),
                                       load_table(spark, data_dir, "reviewers"))
     return _report(df, out)
 

@@ -17,4 +17,5 @@ def write_report(df: DataFrame, path: str, order: Sequence[Column | str] = (),
     one = df.coalesce(1)
     if order:
         one = one.sortWithinPartitions(*order)
-    one.write.mode(mode).csv(path, header=True, escape='"', nullValue="")
+    one.write.mode(mode).csv(path, header=True, escape='"', nullValue="",
+                             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -67,7 +68,9 @@ def latest_version(spark: SparkSession, table: str, below: int | None = None) ->
     ``below``), or None when there is none yet."""
     try:
         df = spark.read.parquet(table)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # going on without the earlier totals would lose them
         return None
     if below is not None:
         df = df.where(F.col("version") < below)

@@ -25,7 +25,7 @@ def python_tags(s: str) -> list[str]:
 pieces = st.text(alphabet=st.sampled_from(list("abcXYZ &é") + list(WHITE_SPACE) + [","]), max_size=30)
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=50, deadline=None)
 @given(st.lists(pieces, min_size=40, max_size=40))
 def test_tag_list_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
@@ -33,7 +33,7 @@ def test_tag_list_matches_python(spark, values):
     assert got == [python_tags(v) for v in values]
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=50, deadline=None)
 @given(st.lists(st.text(max_size=20), min_size=30, max_size=30))
 def test_code_points_match_python_len(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
@@ -41,7 +41,7 @@ def test_code_points_match_python_len(spark, values):
     assert got == [len(v) for v in values]
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=50, deadline=None)
 @given(st.lists(st.floats(min_value=-3, max_value=8, allow_nan=False), min_size=50, max_size=50))
 def test_snapping_laws(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "p double")
