@@ -72,8 +72,10 @@ def cumulative_yearly_growth(current: DataFrame, reviewers: DataFrame) -> DataFr
 def late_arrivals(reviews: DataFrame, late_after_hours: float = 48.0) -> DataFrame:
     """Per ingestion day: records, unparseable written times, late records and
     the largest delay in days. Counts every delivered record, repeats too."""
-    written = strict_timestamp("date")
-    arrived = F.col("ingested_at").cast("timestamp")
+    # Both are UTC without saying so; named here, a session in another zone measures the same delay.
+    written = F.when(strict_timestamp("date").isNotNull(),
+                     F.concat("date", F.lit("Z")).cast("timestamp"))
+    arrived = F.concat(F.col("ingested_at").cast("string"), F.lit("Z")).cast("timestamp")
     delay = F.unix_micros(arrived) - F.unix_micros(written)
     return (reviews
             .select(F.to_date("ingested_at").alias("ingest_date"),

@@ -63,3 +63,13 @@ def test_unreadable_totals_stop_the_stream(spark, tmp_path):
     (tmp_path / "broken").mkdir()
     with pytest.raises(AnalysisException):
         latest_version(spark, f"{tmp_path}/broken")
+
+
+def test_delays_do_not_depend_on_the_session_time_zone(spark):
+    want = trends.late_arrivals(spark, data_dir("sf0.001")).collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert trends.late_arrivals(spark, data_dir("sf0.001")).collect() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
