@@ -55,6 +55,7 @@ class ReviewRule:
     after_contrast: float = 1.5
     exclamation_boost: float = 0.292
     max_exclamations: int = 4
+    boosted_subjectivity: bool = True  # boosters change a word's subjectivity too
 
 
 # Spark looks a key up in a map by scanning its keys, so the lexicon is held
@@ -172,7 +173,9 @@ def review_score(text: Column, lex: Column, rule: ReviewRule = ReviewRule()) ->
         after = acc.getField("contrast")
         subj = e.getField("subjectivity")
         has_subj = word & subj.isNotNull()
-        subj_v = F.least(F.greatest(subj * (1 + boost), zero), F.lit(1.0))
+        subj_v = subj
+        if rule.boosted_subjectivity:
+            subj_v = F.least(F.greatest(subj * (1 + boost), zero), F.lit(1.0))
         return F.struct(
             e.alias("e1"), e1.alias("e2"), e2.alias("e3"),
             (after | _kind_is(e, "contrast")).alias("contrast"),
@@ -194,6 +197,7 @@ def review_score(text: Column, lex: Column, rule: ReviewRule = ReviewRule()) ->
         s = F.when(acc.getField("contrast"),
                    before * F.lit(rule.before_contrast) + after * F.lit(rule.after_contrast)) \
              .otherwise(before)
+        s = F.when(F.abs(s) > 1e-9, s).otherwise(zero)  # what cancels out but for rounding has no sign
         return F.struct(s.alias("s"), _mean(acc.getField("ssum"), acc.getField("sn")).alias("subjectivity"))
 
     raw = F.aggregate(looked_up_tokens(text, lex), init, step, finish)

@@ -9,7 +9,7 @@ when a key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PAIR_COLUMNS = ["user_id", "business_id", "review_id", "business_star_rating", "categories",
@@ -108,3 +108,38 @@ def pair_features_leave_one_out(scored_facts: DataFrame, users: DataFrame,
         loo("b", "review_len").alias("avg_business_review_len"),
         loo("b", "polarity").alias("avg_business_polarity"),
         loo("b", "subjectivity").alias("avg_business_subjectivity"))
+
+
+HISTORY_MEASURES = ["review_star_rating", "polarity", "subjectivity"]
+HISTORY_FEATURES = [f"{key}_{m}" for key in ("user_id", "business_id") for m in HISTORY_MEASURES]
+
+
+def earlier_means(scored_facts: DataFrame, *keys: str) -> DataFrame:
+    """Per key and year, the mean of each measure over the key's facts of earlier years.
+
+    Facts are summed per year first, so the running sums pass over one row a year, however
+    many reviews a restaurant has. Without keys the means are over all facts.
+    """
+    prefix = keys[0] if keys else "all"
+    sums = [f(m).alias(f"{m}_{n}") for m in HISTORY_MEASURES for n, f in (("sum", F.sum), ("n", F.count))]
+    before = (Window.partitionBy(*keys).orderBy("review_year")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    means = [F.try_divide(F.sum(f"{m}_sum").over(before), F.sum(f"{m}_n").over(before))
+             .alias(f"{prefix}_{m}") for m in HISTORY_MEASURES]
+    return scored_facts.groupBy(*keys, "review_year").agg(*sums).select(*keys, "review_year", *means)
+
+
+def history_features(scored_facts: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Each fact's year, rating and what earlier years show about its user and restaurant.
+
+    ``users`` and ``businesses`` come from :func:`earlier_means`. A missing mean is replaced by the
+    mean over all facts of earlier years, and by 0 where no earlier fact has the measure.
+    """
+    joined = (scored_facts.select("user_id", "business_id", "review_year",
+                                  F.col("review_star_rating").alias("label"))
+              .join(users, ["user_id", "review_year"])
+              .join(businesses, ["business_id", "review_year"])
+              .join(earlier_means(scored_facts), "review_year"))
+    return joined.select("review_year", F.col("label").alias("review_star_rating"), *[
+        F.coalesce(f"{key}_{m}", f"all_{m}", F.lit(0.0)).alias(f"{key}_{m}")
+        for key in ("user_id", "business_id") for m in HISTORY_MEASURES])

@@ -179,3 +179,25 @@ def predict_ratings(model: PipelineModel, df: DataFrame, features: list[str],
     complete = df.where(is_complete(features))
     log.warning("left out %d rows with a null feature", df.where(~is_complete(features)).count())
     return model.transform(complete).select(key, F.col("prediction").cast("double"))
+
+
+def backtest(rows: DataFrame, features: list[str], seed: int, model_path: str) -> DataFrame:
+    """Fit boosted trees on all years but the first and the latest, and judge them on the latest.
+
+    Rows of the first year have no history to learn from.
+    """
+    first, last = rows.select(F.min("review_year")).scalar(), rows.select(F.max("review_year")).scalar()
+    train = rows.where((F.col("review_year") > first) & (F.col("review_year") < last)).cache()
+    try:
+        stages = [VectorAssembler(inputCols=features, outputCol="features"), gbt(seed).setLabelCol(LABEL)]
+        model = Pipeline(stages=stages).fit(train)
+    finally:
+        train.unpersist()
+    model.write().overwrite().save(model_path)
+    known = train.select(F.struct(F.count("*").alias("n"), F.avg(LABEL).alias("mean"))).scalar()
+    y = F.col(LABEL)
+    return (model.transform(rows.where(F.col("review_year") == last))
+            .withColumn("_known", known)
+            .agg(F.max("review_year").alias("test_year"), F.max("_known.n").alias("rows_train"),
+                 F.count("*").alias("rows_test"), *regression_aggs(y, F.col("prediction")),
+                 F.sqrt(F.avg(F.pow(y - F.col("_known.mean"), 2))).alias("rmse_baseline")))

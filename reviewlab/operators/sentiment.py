@@ -19,6 +19,11 @@ def review_sentiments(facts: DataFrame, lexicon: DataFrame, rule: ReviewRule = R
     return review_scores(base, "review_text", lexicon, rule)
 
 
+def attach_sentiments(facts: DataFrame, sentiments: DataFrame) -> DataFrame:
+    """Facts with the scores of a stored sentiments table, instead of scoring them again."""
+    return facts.join(sentiments.select("review_id", "polarity", "subjectivity"), "review_id")
+
+
 def with_sentiment(facts: DataFrame, lexicon: DataFrame, rule: ReviewRule = ReviewRule()) -> DataFrame:
     """Facts with polarity and subjectivity appended.
 

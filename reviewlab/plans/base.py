@@ -20,6 +20,11 @@ def current_columns_of(spark: SparkSession, data_dir: str, *columns: str) -> Dat
     return current_columns(spark, load_table(spark, data_dir, "reviews"), list(columns))
 
 
+def stored_stage(spark: SparkSession, stages: str, name: str) -> DataFrame:
+    """A stage table that an earlier run stored in the folder ``stages``."""
+    return spark.read.parquet(f"{stages}/{name}")
+
+
 def facts_of(spark: SparkSession, data_dir: str, with_state: bool = False,
              with_year: bool = False, with_text: bool = True) -> DataFrame:
     """The review fact table built from the raw tables of ``data_dir``.

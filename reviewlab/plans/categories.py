@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlab.operators import categories as ops
 from reviewlab.operators.distributions import approx_review_length_quantiles as _length_quantiles
 from reviewlab.operators.locations import restaurant_locations
-from reviewlab.plans.base import EDGE_SPACE_RE, FACT_TAGS_CTE, FACTS_CTE, facts_of
+from reviewlab.plans.base import EDGE_SPACE_RE, FACT_TAGS_CTE, FACTS_CTE, facts_of, stored_stage
 from reviewlab.sources.reports import write_report
 from reviewlab.sources.tables import load_table
 
@@ -46,10 +46,12 @@ def top_categories(spark: SparkSession, data_dir: str, k: int = 100,
 
 
 def category_ranking(spark: SparkSession, data_dir: str, top: int = 100,
-                     out: str | None = None) -> DataFrame:
+                     out: str | None = None, stages: str | None = None) -> DataFrame:
     """Flagship report: which restaurant categories are both popular and well
-    rated, from the three raw tables in one plan."""
-    df = ops.category_ranking(facts_of(spark, data_dir, with_text=False), top)
+    rated, from the three raw tables in one plan or from the facts stored in ``stages``."""
+    facts = (stored_stage(spark, stages, "review_facts") if stages
+             else facts_of(spark, data_dir, with_text=False))
+    df = ops.category_ranking(facts, top)
     if out:
         write_report(df, out)
     return df

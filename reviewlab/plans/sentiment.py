@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlab.functions.sentiment import ReviewRule, review_scores
 from reviewlab.operators import sentiment as ops
 from reviewlab.plans.base import CURRENT_REVIEWS_CTE, current_reviews_of, facts_of
 from reviewlab.sources.tables import load_table
@@ -23,6 +24,14 @@ def review_sentiments(spark: SparkSession, data_dir: str, out: str | None = None
     return df
 
 
+def review_sentiments_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current review's scores by the richer rule, with plain mean subjectivity."""
+    current = current_reviews_of(spark, data_dir).select("review_id", "text")
+    scored = review_scores(current, "text", load_table(spark, data_dir, "lexicon"),
+                           ReviewRule(boosted_subjectivity=False))
+    return scored.select("review_id", "polarity", "subjectivity")
+
+
 # --- Reference SQL (DuckDB) --------------------------------------------------
 
 # Tokens with their 1-based positions, looked up in the lexicon; a word is
@@ -50,3 +59,40 @@ SELECT r.review_id,
        CASE WHEN r.text IS NULL THEN NULL ELSE coalesce(s.subj, 0e0) END AS subjectivity
 FROM current_reviews r LEFT JOIN sums s ON s.review_id = r.review_id
 """
+
+# Boosters and negations are looked up one, two and three tokens back.
+REVIEW_SENTIMENTS_EXACT_SQL = "WITH " + CURRENT_REVIEWS_CTE + """,
+split AS (
+  SELECT review_id, regexp_extract_all(text, '[\\p{L}'']+') AS toks FROM current_reviews),
+tokens AS (
+  SELECT review_id, unnest(toks) AS tok, unnest(generate_series(1, len(toks))) AS pos FROM split),
+looked AS (
+  SELECT t.*, l.kind, coalesce(l.valence, 0) AS v, l.subjectivity,
+         CASE WHEN l.kind = 'booster' THEN coalesce(l.valence, 0) ELSE 0 END AS boost,
+         coalesce(l.kind = 'negation', false) AS negates
+  FROM tokens t LEFT JOIN lexicon l ON l.term = lower(t.tok)),
+placed AS (
+  SELECT *, coalesce(lag(boost, 1) OVER w, 0) + 0.95e0 * coalesce(lag(boost, 2) OVER w, 0)
+            + 0.9e0 * coalesce(lag(boost, 3) OVER w, 0) AS boosts,
+         coalesce(lag(negates, 1) OVER w, false) OR coalesce(lag(negates, 2) OVER w, false)
+           OR coalesce(lag(negates, 3) OVER w, false) AS negated,
+         min(CASE WHEN kind = 'contrast' THEN pos END) OVER (PARTITION BY review_id) AS turn,
+         bool_or(regexp_matches(tok, '\\p{Ll}')) OVER (PARTITION BY review_id) AS mixed
+  FROM looked WINDOW w AS (PARTITION BY review_id ORDER BY pos)),
+sums AS (
+  SELECT review_id, coalesce(avg(subjectivity), 0) AS subj,
+         sum((v + sign(v) * (boosts + CASE WHEN mixed AND NOT regexp_matches(tok, '\\p{Ll}')
+                                           THEN 0.733e0 ELSE 0 END))
+             * CASE WHEN negated THEN -0.74e0 ELSE 1 END
+             * CASE WHEN turn IS NULL THEN 1 WHEN pos < turn THEN 0.5e0 ELSE 1.5e0 END) AS total
+  FROM placed WHERE kind = 'word' GROUP BY review_id),
+marked AS (
+  SELECT r.review_id, r.text, coalesce(subj, 0e0) AS subj,
+         CASE WHEN abs(total) > 1e-9 THEN total ELSE 0e0 END AS s,
+         least(4, length(r.text) - length(replace(r.text, '!', ''))) AS bangs
+  FROM current_reviews r LEFT JOIN sums ON sums.review_id = r.review_id),
+final AS (SELECT *, s + 0.292e0 * sign(s) * bangs AS t FROM marked)
+SELECT review_id, CASE WHEN text IS NOT NULL THEN t / sqrt(t * t + 15) END AS polarity,
+       CASE WHEN text IS NOT NULL THEN subj END AS subjectivity
+FROM final
+"""

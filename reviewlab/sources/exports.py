@@ -19,13 +19,13 @@ TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 def read_entities(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """Scan one export of JSON lines with its declared schema (no inference
-    pass). A field missing from an object loads as null; a line that cannot
-    be parsed fails the job."""
+    pass). A field missing from an object loads as null; a line that is not
+    one object fails the job, an array of objects included. Blank lines are passed over."""
     schema, _ = ENTITIES[entity]
-    return (spark.read.schema(schema)
-            .option("mode", "FAILFAST")
-            .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
-            .json(path))
+    options = {"mode": "FAILFAST", "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT}
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    record = F.from_json("value", schema, options)
+    return lines.select(record.alias("record")).select("record.*")
 
 
 def write_entities(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -52,3 +52,12 @@ def test_json_exports_round_trip(spark, tmp_folder):
         loaded = spark.read.parquet(f"{base}/typed/{entity}")
         _same_multiset(loaded.select(*src.columns), src)
         assert counts[entity][0] == src.count()
+
+
+@pytest.mark.parametrize("line", ['[{"user_id": "a"}, {"user_id": "b"}]', '{"user_id": "a"', "null", "7"])
+def test_lines_that_are_not_one_object_fail(spark, tmp_folder, line):
+    # made-up lines for this test
+    path = f"{tmp_folder}/lines-{uuid.uuid4().hex}"
+    spark.createDataFrame([('{"user_id": "ok"}',), ("",), (line,)], "value string").write.text(path)
+    with pytest.raises(Exception):
+        exports.read_entities(spark, path, "user").collect()
