@@ -21,8 +21,3 @@ def snap_half_star(col: Column) -> Column:
 def snap_whole_star(col: Column) -> Column:
     """Clamped to [1, 5] first, then rounded to a whole star (halves up)."""
     return F.round(clamp(col, 1.0, 5.0), 0)
-
-
-def whole_star_class(col: Column) -> Column:
-    """Predicted star class of a regressor: the whole-star snap."""
-    return snap_whole_star(col)

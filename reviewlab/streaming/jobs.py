@@ -1,27 +1,28 @@
-"""Streaming jobs over a landing folder of review records."""
+"""Streaming jobs over a landing folder of review records.
+
+Records are expected in order of arrival: those with the same ``ingested_at`` in one micro-batch.
+"""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reviewlab import schemas
 from reviewlab.functions.calendar import day_of
 from reviewlab.functions.text import code_points
 from reviewlab.operators.cleaning import version_order
 from reviewlab.operators.prepare import FACT_COLUMNS
-from reviewlab.streaming import state as st
+from reviewlab.streaming.state import first_arrivals, latest_versions
 
 
-def review_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Review records as a stream, oldest files first, ``files_per_batch``
-    files per micro-batch."""
-    return (spark.readStream.schema(schemas.REVIEWS)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true")
-            .parquet(landing))
+def review_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Review records as a stream, oldest files first: ``files_per_batch`` files per
+    micro-batch, or all that wait."""
+    reader = spark.readStream.schema(schemas.REVIEWS).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _run(writer) -> None:
@@ -32,104 +33,95 @@ def _run(writer) -> None:
         raise query.exception()
 
 
+def _write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Store a micro-batch's rows in its own partition; a batch that is run again replaces them."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(table))
+
+
 # --- exactly-once first arrivals ---------------------------------------------
 
 def dedupe_reviews(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """Append each review's first arrival to ``out`` exactly once.
 
     Seen ids live in the state store; the file sink commits each micro-batch
     through its own log, so a restart neither loses nor repeats rows.
     """
-    stream = review_stream(spark, landing, files_per_batch)
-    firsts = stream.groupBy("review_id").applyInPandasWithState(
-        st.first_arrival, schemas.REVIEWS, st.FIRST_ARRIVAL_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+    firsts = (review_stream(spark, landing, files_per_batch).repartition("review_id")
+              .mapInArrow(first_arrivals, schemas.REVIEWS).dropDuplicates(["review_id"]))
     _run(firsts.writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint).outputMode("append"))
     return spark.read.schema(schemas.REVIEWS).parquet(out)
 
 
-# --- changelog of current versions -------------------------------------------
-
-def version_changelog(stream: DataFrame) -> DataFrame:
-    """Retract/insert rows whenever a review's current version changes."""
-    keyed = stream.select(
-        "review_id", "business_id", "stars", "text",
-        F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("ingested_us"),
-        day_of("date").cast("string").alias("review_date"))
-    return keyed.groupBy("review_id").applyInPandasWithState(
-        st.version_changes, st.CHANGE_SCHEMA, st.VERSION_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def latest_version(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
-    """The newest snapshot of a versioned table (optionally older than
-    ``below``), or None when there is none yet."""
-    try:
-        df = spark.read.parquet(table)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise  # going on without the earlier totals would lose them
-        return None
-    if below is not None:
-        df = df.where(F.col("version") < below)
-    newest = df.select(F.max("version")).scalar()
-    return df.where(F.col("version") == newest).drop("version")
-
-
-def _write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    (df.withColumn("version", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(table))
+# --- totals over current versions --------------------------------------------
 
+def version_changes(stream: DataFrame) -> DataFrame:
+    """For each review in a micro-batch its current version (sign 1) and, if it was seen in
+    an earlier batch, the version that was current until then (sign -1).
 
-def _fold_into(spark: SparkSession, table: str, batch_id: int, updates: DataFrame,
-               keys: list[str], sums: list[str]) -> None:
-    """Snapshot ``batch_id`` = previous snapshot + this batch's deltas."""
-    prev = latest_version(spark, table, below=batch_id)
-    combined = updates if prev is None else prev.unionByName(updates)
-    _write_version(combined.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]),
-                   table, batch_id)
+    Columns: review_date, business_id, stars, sign. The two cancel out when nothing changed.
+    State is a few narrow fields for each batch that a review arrived in.
+    """
+    # Within a micro-batch the current time stands still, also when the batch is run again.
+    newest = (stream.withColumn("batch", F.current_timestamp()).repartition("review_id")
+              .mapInArrow(latest_versions, "review_id string, ingested_at timestamp_ntz, stars double, "
+                                           "date string, business_id string, batch timestamp"))
+    version = F.struct("ingested_at", "stars", day_of("date").alias("review_date"), "business_id",
+                       "batch")
+    seen = (newest.groupBy("review_id").agg(F.collect_set(version).alias("versions"))
+            .select("versions", F.current_timestamp().alias("now")))
+    before = F.array_max(F.filter("versions", lambda v: v["batch"] != F.col("now")))
 
+    def signed(v: Column, sign: int) -> Column:
+        fields = [v[c].alias(c) for c in ("review_date", "business_id", "stars")]
+        return F.when(v.isNotNull(), F.struct(*fields, F.lit(sign).alias("sign")))
+
+    changes = F.array(signed(F.array_max("versions"), 1), signed(before, -1))
+    return seen.select(F.inline(F.array_compact(changes)))
 
-def reviews_per_day(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                    files_per_batch: int = 1) -> DataFrame:
-    """Keep per-day counts of current reviews in ``table``.
 
-    Re-deliveries change nothing; an edit moves a review only when its date
-    changed. Snapshots are versioned by micro-batch id, so a re-run batch
-    overwrites its own snapshot with the same rows.
+def _keep_totals(changes: DataFrame, key: str, sums: dict[str, Column], table: str,
+                 checkpoint: str) -> DataFrame:
+    """Store by how much each micro-batch changes the sums of each key, and return their totals.
+
+    A batch writes only the keys that it changes, and never reads what earlier ones wrote.
     """
-    changes = version_changelog(review_stream(spark, landing, files_per_batch))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.groupBy(key).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+        _write_batch(changed.where(" OR ".join(f"{name} != 0" for name in sums)), table, batch_id)
+
+    _run(changes.writeStream.foreachBatch(store).outputMode("update")
+         .option("checkpointLocation", checkpoint))
+    kinds = {"review_date": "date", "star_sum": "double", "business_id": "string"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'long')}" for c in (key, *sums))
+    return (changes.sparkSession.read.schema(schema).parquet(table)
+            .groupBy(key).agg(*[F.sum(c).alias(c) for c in sums]))
+
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("review_date").agg(F.sum("sign").cast("long").alias("count"))
-        _fold_into(batch.sparkSession, table, batch_id, deltas, ["review_date"], ["count"])
+def reviews_per_day(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """Keep per-day counts of current reviews in ``table``.
 
-    _run(changes.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint))
-    current = latest_version(spark, table)
-    return current.where(F.col("count") != 0).select(
-        F.col("review_date").cast("date").alias("review_date"), F.col("count").cast("long"))
+    Re-deliveries change nothing; an edit moves a review only when its date changed.
+    """
+    changes = version_changes(review_stream(spark, landing, files_per_batch))
+    totals = _keep_totals(changes, "review_date", {"count": F.col("sign")}, table, checkpoint)
+    return totals.where(F.col("count") != 0)
 
 
 def business_rating(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                    files_per_batch: int = 1) -> DataFrame:
-    """Keep per-business review counts and mean stars of current reviews."""
-    changes = version_changelog(review_stream(spark, landing, files_per_batch))
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("business_id").agg(
-            F.sum("sign").cast("long").alias("reviews"),
-            F.sum(F.col("sign") * F.coalesce(F.col("stars"), F.lit(0.0))).alias("star_sum"),
-            F.sum(F.when(F.col("stars").isNotNull(), F.col("sign")).otherwise(0))
-            .cast("long").alias("star_n"))
-        _fold_into(batch.sparkSession, table, batch_id, deltas, ["business_id"],
-                   ["reviews", "star_sum", "star_n"])
-
-    _run(changes.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint))
-    current = latest_version(spark, table)
-    return current.where(F.col("reviews") != 0).select(
+                    files_per_batch: int | None = None) -> DataFrame:
+    """Keep per-business review counts and mean stars of current reviews in ``table``."""
+    changes = version_changes(review_stream(spark, landing, files_per_batch))
+    rated = F.col("stars").isNotNull()
+    totals = _keep_totals(changes, "business_id", {
+        "reviews": F.col("sign"),
+        "star_sum": F.when(rated, F.col("sign") * F.col("stars")).otherwise(0.0),
+        "star_n": F.when(rated, F.col("sign")).otherwise(0)}, table, checkpoint)
+    return totals.where("reviews != 0").select(
         "business_id", "reviews",
         F.when(F.col("star_n") > 0, F.col("star_sum") / F.col("star_n")).alias("average_stars"))
 
@@ -139,23 +131,32 @@ def business_rating(spark: SparkSession, landing: str, table: str, checkpoint: s
 FACT_LOG_COLUMNS = [*FACT_COLUMNS, "ingested_at", "joined"]
 
 
-def current_facts(spark: SparkSession, log: str) -> DataFrame:
-    """The fact table: per review_id the latest logged version, if it joined.
-
-    Versions are ordered like current reviews (arrival, then stars, then
-    text), so the result does not depend on batch boundaries.
-    """
-    versions = spark.read.parquet(log)
+def _latest_logged(spark: SparkSession, log: str) -> DataFrame:
+    """The latest logged version of each review, in the order of current reviews, so that the
+    result does not depend on batch boundaries."""
     order = [F.col("ingested_at").desc_nulls_last(), F.col("review_star_rating").desc_nulls_last(),
              F.col("review_text").desc_nulls_last(), F.col("batch_id").desc()]
     w = Window.partitionBy("review_id").orderBy(*order)
-    return (versions.withColumn("_v", F.row_number().over(w))
-            .where((F.col("_v") == 1) & F.col("joined")).select(*FACT_COLUMNS))
+    return (spark.read.parquet(log).withColumn("_v", F.row_number().over(w))
+            .where(F.col("_v") == 1).drop("_v"))
+
+
+def current_facts(spark: SparkSession, log: str) -> DataFrame:
+    """The fact table: per review_id the latest logged version, if it joined."""
+    return _latest_logged(spark, log).where("joined").select(*FACT_COLUMNS)
+
+
+def compact_facts(spark: SparkSession, log: str, new_log: str) -> None:
+    """Write the log without replaced versions to a new folder.
+
+    :func:`upsert_review_facts` can go on from there with the same checkpoint.
+    """
+    _latest_logged(spark, log).write.partitionBy("batch_id").parquet(new_log)
 
 
 def upsert_review_facts(spark: SparkSession, landing: str, restaurants: DataFrame,
                         users: DataFrame, log: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Merge arrival batches into the fact table by review_id.
 
     Each batch keeps its winning record per review_id, looks up the restaurant
@@ -177,10 +178,8 @@ def upsert_review_facts(spark: SparkSession, landing: str, restaurants: DataFram
                         code_points("text").alias("length_of_review_text"), "categories",
                         F.col("stars").alias("review_star_rating"), "review_id", "business_id",
                         F.col("text").alias("review_text"), "ingested_at",
-                        (F.col("_r").isNotNull() & F.col("_u").isNotNull()).alias("joined"))
-                .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(log))
+                        (F.col("_r").isNotNull() & F.col("_u").isNotNull()).alias("joined")))
+        _write_batch(rows, log, batch_id)
 
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
     return current_facts(spark, log)

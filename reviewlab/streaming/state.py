@@ -1,83 +1,47 @@
-"""Per-review state functions for ``applyInPandasWithState``.
+"""One record per review out of each micro-batch.
 
-Each function sees one review_id's new records of a micro-batch (usually
-one or two rows) and its stored state, so the Python work per key is tiny
-and the state store, partitioned by review_id, spreads across tasks.
+Spark cannot rank the rows of a stream, so each partition of a micro-batch picks a review's
+record here, in one pass over Arrow data. What happened in earlier batches is left to
+Spark's own stateful operators, whose state then needs no review text.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-
-# These functions run in Spark's Python workers. Shipping this module by
-# value means executors need pandas and PySpark, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool",
-                  "text", "date", "ingested_at"]
-
-FIRST_ARRIVAL_STATE = "seen boolean"
-
-# Current version of a review: its version key and what the aggregates need.
-VERSION_STATE = ("ingested_us long, stars double, text string, review_date string, "
-                 "business_id string")
-CHANGE_SCHEMA = "review_id string, business_id string, review_date string, stars double, sign int"
-_VERSION_COLUMNS = ("ingested_us", "stars", "text", "review_date", "business_id")
-
-
-def _ordered(pdf: pd.DataFrame, time_col: str) -> pd.DataFrame:
-    """Rows in version order, oldest first; null stars and text sort lowest."""
-    return pdf.sort_values([time_col, "stars", "text"], ascending=True, na_position="first",
-                           kind="mergesort")
-
-
-def _one_frame(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = list(pdfs)
-    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-
-
-def first_arrival(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a review's first record once: the earliest arrival, ties going
-    to the smallest stars and text; later records of a seen id emit nothing."""
-    if state.exists:
-        return
-    pdf = _one_frame(pdfs)
-    if pdf.empty:
-        return
-    state.update((True,))
-    # Most reviews arrive once per batch: no ordering needed then.
-    yield pdf if len(pdf) == 1 else _ordered(pdf, "ingested_at").iloc[[0]]
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
-
-
-def version_changes(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep a review's current version (latest arrival; ties: greatest stars,
-    then greatest text) and emit a retraction of the old version and an
-    insertion of the new one whenever it changes."""
-    pdf = _one_frame(pdfs)
-    if pdf.empty:
-        return
-    rows = pdf[list(_VERSION_COLUMNS)]
-    if state.exists:
-        rows = pd.concat([pd.DataFrame([state.get], columns=_VERSION_COLUMNS), rows],
-                         ignore_index=True)
-    newest = rows.iloc[0] if len(rows) == 1 else _ordered(rows, "ingested_us").iloc[-1]
-    ts, stars, text, day, business = (_none(newest[c]) for c in _VERSION_COLUMNS)
-    new = (int(ts) if ts is not None else None, float(stars) if stars is not None else None,
-           text, day, business)
-    out = []
-    if state.exists:
-        old = tuple(_none(v) for v in state.get)
-        if old[:3] == new[:3]:
-            return
-        out.append((key[0], old[4], old[3], old[1], -1))
-    out.append((key[0], new[4], new[3], new[1], 1))
-    state.update(new)
-    yield pd.DataFrame(out, columns=["review_id", "business_id", "review_date", "stars", "sign"])
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reviewlab.operators.cleaning import VERSION_COLUMNS
+
+
+def _one_per_review(batches: Iterator[pa.RecordBatch], order: str, nulls: str) -> pa.Table | None:
+    """Each review's first record in the given order of versions."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return None
+    rows = pa.Table.from_batches(batches)
+    places = pc.sort_indices(rows, [(c, order) for c in VERSION_COLUMNS],
+                             null_placement=nulls).to_numpy()
+    ids = pa.array(rows.column("review_id").to_pylist(), pa.large_string())
+    ids = ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    _, first = np.unique(ids[places], return_index=True)
+    chosen = np.zeros(rows.num_rows, bool)
+    chosen[places[first]] = True
+    return rows.filter(pa.array(chosen))
+
+
+def first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The earliest record of each review; ties go to the smallest stars, then text, nulls lowest."""
+    rows = _one_per_review(batches, "ascending", "at_start")
+    if rows is not None:
+        yield from rows.to_batches()
+
+
+def latest_versions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The narrow fields of each review's latest record; ties go to the greatest stars, then text."""
+    rows = _one_per_review(batches, "descending", "at_end")
+    if rows is not None:
+        yield from rows.select(["review_id", "ingested_at", "stars", "date", "business_id",
+                                "batch"]).to_batches()

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from reviewlab.operators.cleaning import current_columns, current_reviews
 from reviewlab.plans import distributions, sampling, trends
 from reviewlab.schemas import REVIEWS
 from reviewlab.sources.reports import write_report
 from reviewlab.sources.tables import load_table
-from reviewlab.streaming.jobs import latest_version
 from tests.conftest import data_dir
 from tests.test_plans import _plan
 
@@ -58,13 +56,6 @@ def test_balanced_sets_hold_their_features(spark, tmp_path):
     assert train.count() == assigned.where("split = 'train'").count()
 
 
-def test_unreadable_totals_stop_the_stream(spark, tmp_path):
-    assert latest_version(spark, f"{tmp_path}/none") is None
-    (tmp_path / "broken").mkdir()
-    with pytest.raises(AnalysisException):
-        latest_version(spark, f"{tmp_path}/broken")
-
-
 def test_delays_do_not_depend_on_the_session_time_zone(spark):
     want = trends.late_arrivals(spark, data_dir("sf0.001")).collect()
     zone = spark.conf.get("spark.sql.session.timeZone")
