@@ -12,8 +12,10 @@ from pyspark.sql import SparkSession
 # skew-join rule splits the partitions of very hot businesses or users, UTC
 # keeps text timestamps and timestamp_ntz columns aligned, and streaming
 # state (one entry per review id) lives in RocksDB on local disk rather than
-# on the executor heap.
+# on the executor heap. Sketches are aggregated by hash for up to 1,024 groups
+# in a task (64 MB of them), as there are a few hundred category tags.
 DEFAULT_CONF = {
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
