@@ -29,8 +29,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies."""
-    dropped = near_duplicates(spark, docs).where("NOT kept")
+    """Keep one document of each group of near-copies, linked from a similarity of 0.8 on."""
+    dropped = near_duplicates(spark, docs, percent=80).where("NOT kept")
     return _without(spark, docs, dropped).select(docs.columns)
 
 

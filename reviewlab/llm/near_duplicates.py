@@ -31,8 +31,8 @@ from reviewlab.llm.text_hashing import (mix, seeds, shingle_sets, small_batches,
 from reviewlab.sources.staging import stage_table
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 32, 8  # a pair at 0.85 shares no band with probability 4e-5
-REGISTERS = BANDS * ROWS
+REGISTERS = 256
+MOST_MISSED = 4e-5  # share of the pairs just at the limit that may have no band in common
 BASE, RATE, LIMIT = 1.001, 20.0, 65534  # scale of the registers, and their largest value
 BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 2_000_000
 MARGIN = 0.2  # how far an estimate may lie below the limit: over six standard errors
@@ -81,6 +81,17 @@ def estimated_similarity(one: np.ndarray, others: np.ndarray, size: int,
     return j
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and registers in each, so that pairs at the limit nearly always share one.
+
+    The longest such bands are taken, as they bring the fewest unlike texts together.
+    """
+    alike = percent / 100
+    rows = max((n for n in range(1, REGISTERS + 1)
+                if (1 - alike**n) ** (REGISTERS // n) <= MOST_MISSED), default=1)
+    return REGISTERS // rows, rows
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         sizes, digests, sketches = [], [], []
@@ -94,16 +105,16 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "n_shingles", "digest", "sketch"])
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    weights = seeds(ROWS, salt=6)
+def _bands(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
+    weights = seeds(rows, salt=6)
     for batch in batches:
         if not batch.num_rows:
             continue
         table = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16)
-        table = table.reshape(-1, BANDS, ROWS).astype(np.uint64)
-        keys = mix((table * weights).sum(axis=2, dtype=np.uint64) + seeds(BANDS, salt=7))
+        table = table.reshape(-1, REGISTERS)[:, :bands * rows].reshape(-1, bands, rows).astype(np.uint64)
+        keys = mix((table * weights).sum(axis=2, dtype=np.uint64) + seeds(bands, salt=7))
         yield pa.record_batch([pa.array(keys.ravel().view(np.int64)),
-                               pa.array(np.repeat(batch.column("doc_id").to_numpy(), BANDS))],
+                               pa.array(np.repeat(batch.column("doc_id").to_numpy(), bands))],
                               ["band", "doc_id"])
 
 
@@ -185,7 +196,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     firsts = stage_table(spark, filled.groupBy("digest").agg(
         F.min_by(F.struct("doc_id", "n_shingles", "sketch"), "doc_id").alias("first"))
         .select("first.*").dropDuplicates(["doc_id"]), "distinct-sets")
-    bands = firsts.select("doc_id", "sketch").mapInArrow(_bands, "band long, doc_id long")
+    n_bands, rows = banding(percent)
+    bands = firsts.select("doc_id", "sketch").mapInArrow(
+        lambda batches: _bands(batches, n_bands, rows), "band long, doc_id long")
     bands = stage_table(spark, bands, "bands")
     hubs = stage_table(spark, bands.groupBy("band").agg(
         F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1"), "band-hubs")

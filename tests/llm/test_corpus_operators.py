@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from reviewlab.llm.backoff_scores import backoff_scores
 from reviewlab.llm.components import connected_components
 from reviewlab.llm.decontamination import contamination
@@ -19,7 +20,7 @@ from reviewlab.llm.known_licenses import LICENSES
 from reviewlab.llm.language import language_model, predict_language
 from reviewlab.llm.license_texts import find_licenses, known_licenses
 from reviewlab.llm.mixing import mix_sources, token_count
-from reviewlab.llm.near_duplicates import near_duplicates
+from reviewlab.llm.near_duplicates import banding, near_duplicates
 from reviewlab.llm.quality import quality_model, score_quality
 from reviewlab.llm.sharding import assign_shards, number_slots, smallest_capacity
 from reviewlab.llm.url_filters import filter_captures
@@ -79,6 +80,17 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts, nothing):
     assert near_duplicates(spark, nothing).count() == 0
 
 
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(100)]
+    ends = {1: 0, 2: 10, 3: 12}  # similarities to the first: 86 of 106 and 84 of 108 shingles
+    rows = [(i, " ".join(words[:100 - n] + [f"end{i}x{k}" for k in range(n)])) for i, n in ends.items()]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    for percent in (50, 80, 85, 95):
+        bands, length = banding(percent)
+        assert (1 - (percent / 100) ** length) ** bands <= 4e-5 and bands * length <= 256
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(1, i) for i in range(2, 50)] + [(70, 70)]
