@@ -12,6 +12,7 @@ from reviewlab.llm.backoff_scores import backoff_scores
 from reviewlab.llm.decontamination import contamination
 from reviewlab.llm.fingerprints import build_lexicon, compare_fingerprints
 from reviewlab.llm.language import language_model, predict_language
+from reviewlab.llm.license_texts import find_licenses, known_licenses
 from reviewlab.llm.mixing import mix_sources
 from reviewlab.llm.near_duplicates import near_duplicates
 from reviewlab.llm.quality import quality_model, score_quality
@@ -31,6 +32,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(spark, docs, items)
 
 
+def license_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are the text of a known licence."""
+    return find_licenses(load_table(spark, data_dir, "documents"), known_licenses(spark))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score per document; a fifth of the documents is held out from learning."""
     docs, labels = load_tables(spark, data_dir, "documents", "labels")
