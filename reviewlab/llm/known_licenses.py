@@ -1,4 +1,14 @@
-"""Texts of common short licences, as their stewards publish them."""
+"""Texts of common licences, as their stewards publish them, and the usual variants of each.
+
+Short licences stand here, long ones as files in ``licenses``.
+"""
+
+from __future__ import annotations
+
+import itertools
+import re
+from collections.abc import Iterator
+from importlib import resources
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -115,3 +125,68 @@ subject to the following restrictions:
 3. This notice may not be removed or altered from any source distribution.
 """,
 }
+
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "BSD License",
+                     "Simplified BSD License", "The Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "BSD License",
+                     "New BSD License", "The New BSD License", "Modified BSD License"],
+    "Zlib": ["zlib License", "The zlib License", "zlib/libpng License", "The zlib/libpng License"],
+}
+
+# Who disclaims the warranty, who is not liable, and whose name clause 3 protects.
+_BSD_PARTIES = [("COPYRIGHT HOLDERS", "COPYRIGHT HOLDER", "copyright holder"),
+                ("COPYRIGHT HOLDERS", "COPYRIGHT HOLDERS", "copyright holder"),
+                ("COPYRIGHT HOLDERS", "COPYRIGHT HOLDER", "<organization>"),
+                ("REGENTS", "REGENTS", "University"), ("AUTHOR", "AUTHOR", "author")]
+
+_LIST_MARK = re.compile(r"^([ \t]*)\(?(?:\d+(?:\.\d+)*|[a-z]|[ivx]+)[.)](?=\s)", re.M)
+_APPENDIX = re.compile(r"^[ \t]*(?:APPENDIX|Appendix:|ADDENDUM|EXHIBIT A|Exhibit A -|How to Apply These).*",
+                       re.M | re.S)
+_END_LINE = re.compile(r"^[ \t]*END OF TERMS AND CONDITIONS.*", re.M | re.S)
+_ADDRESS = re.compile(r"51 Franklin St(?:reet)?,\s+Fifth\s+Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA")
+_WRITE_TO = re.compile(r"write to the Free\s+Software\s+Foundation,\s+Inc\.,\s+" + _ADDRESS.pattern)
+_ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+              "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+              "675 Mass Ave, Cambridge, MA 02139, USA"]
+
+
+def _short_variants(name: str, text: str) -> Iterator[str]:
+    """With any usual title or none, list marks as digits, letters or bullets, and other parties."""
+    body = text.split("\n", 1)[1]
+    bodies = {body}
+    if name.startswith("BSD"):
+        bodies = {body.replace("COPYRIGHT HOLDERS AND", f"{by} AND").replace("COPYRIGHT HOLDER OR", f"{liable} OR")
+                  .replace("name of the copyright holder", f"name of the {named}")
+                  for by, liable, named in _BSD_PARTIES}
+    letters = {f"{i}.": f"{letter}." for i, letter in enumerate("abc", 1)}
+    for body, title, rights in itertools.product(bodies, ["", *TITLES[name]], ["", "All rights reserved.\n"]):
+        whole = f"{title}\n{rights}{body}"
+        yield whole
+        yield _LIST_MARK.sub(r"\1", whole)
+        yield _LIST_MARK.sub(lambda m: letters[m[0].strip()], whole)
+
+
+def _long_variants(text: str) -> Iterator[str]:
+    """With and without title, appendix, end line and list marks, and with each address of the steward."""
+    texts = {text}
+    if _ADDRESS.search(text):
+        texts |= {_ADDRESS.sub(address, text) for address in _ADDRESSES}
+        texts.add(_ADDRESS.sub("", _WRITE_TO.sub("see <https://www.gnu.org/licenses/>", text)))
+    for text in texts:
+        for end in {text, _APPENDIX.sub("", text), _END_LINE.sub("", text)}:
+            for whole in (end, re.split(r"\n\s*\n", end.strip(), maxsplit=1)[1]):
+                yield whole
+                yield _LIST_MARK.sub(r"\1", whole)
+
+
+def license_variants() -> list[tuple[str, str]]:
+    """(name, text) of every licence in all its usual variants."""
+    found = {(name, text) for name, short in LICENSES.items() for text in _short_variants(name, short)}
+    for file in (resources.files("reviewlab.llm") / "licenses").iterdir():
+        if file.name.endswith(".txt"):
+            found |= {(file.name[:-4], text) for text in _long_variants(file.read_text("utf-8"))}
+    return sorted(found)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlab.llm.known_licenses import LICENSES
+from reviewlab.llm.known_licenses import license_variants
 
 # Spellings that mean the same in a licence: each is read as the second.
 EQUIVALENT_WORDS = {
@@ -22,6 +22,7 @@ EQUIVALENT_WORDS = {
     "defence": "defense",
     "favour": "favor",
     "fulfil": "fulfill",
+    "https": "http",
     "labour": "labor",
     "licence": "license",
     "licenced": "licensed",
@@ -66,8 +67,8 @@ def license_digest(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(license_id, text) of the licences that come with the library."""
-    return spark.createDataFrame(list(LICENSES.items()), "license_id string, text string")
+    """(license_id, text) of the licences that come with the library, one row for each variant."""
+    return spark.createDataFrame(license_variants(), "license_id string, text string")
 
 
 def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import itertools
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from reviewlab.llm.components import connected_components
 from reviewlab.llm.decontamination import contamination
 from reviewlab.llm.fingerprints import build_lexicon, compare_fingerprints, edited_text
 from reviewlab.llm.known_licenses import LICENSES
+from reviewlab.llm.known_licenses import __file__ as known_licenses_file
 from reviewlab.llm.language import language_model, predict_language
 from reviewlab.llm.license_texts import find_licenses, known_licenses
 from reviewlab.llm.mixing import mix_sources, token_count
@@ -158,6 +160,23 @@ def test_licences_in_other_dress(spark):
     assert got == [(1, "MIT"), (1, "MIT"), (2, ""), (3, ""), (4, ""), (5, ""), (6, "ISC")]
 
 
+def test_long_licences_and_usual_variants(spark):
+    bsd = LICENSES["BSD-3-Clause"]
+    files = {f.stem: f.read_text() for f in (Path(known_licenses_file).parent / "licenses").glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= set(files)
+    rows = [*files.items(), ("MIT", LICENSES["MIT"].split("\n", 1)[1]),
+            ("MIT", LICENSES["MIT"].replace("MIT License", "The MIT License (MIT)")),
+            ("BSD-3-Clause", re.sub(r"(?m)^\d\.", "*", bsd)),
+            ("BSD-3-Clause", bsd.split("\n", 1)[1].replace("holders>\n", "holders>\nAll rights reserved.\n")),
+            ("Apache-2.0", files["Apache-2.0"].split("   APPENDIX")[0]),
+            ("GPL-2.0", files["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301",
+                                                 "59 Temple Place, Suite 330, Boston, MA  02111-1307")),
+            ("", files["GPL-3.0"][:20_000]), ("", bsd + "4. Another clause.")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.license_id or "" for r in find_licenses(docs, known_licenses(spark)).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_captures_are_judged_by_the_entries_of_their_time(spark):
     entries = spark.sql("""SELECT * FROM VALUES
         ('ads', 'Example.com', 'add', timestamp'2024-02-01'), ('ads', 'example.com', 'remove', timestamp'2024-03-01'),
