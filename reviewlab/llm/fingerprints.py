@@ -95,14 +95,19 @@ def build_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MA
 def _with_follower(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Documents in stretches of falling doc_id, each closed by the first of the next stretch.
 
-    The last stretch is closed by the very first document. Columns: stretch, closing, doc_id, text.
+    Stretches hold about as many documents each, however their ids are spread. The last stretch is closed by the very first document. Columns: stretch, closing, doc_id, text.
     """
-    span = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    if not span[2]:
+    n = docs.count()
+    if not n:
         return docs.select(F.lit(0).alias("stretch"), F.lit(False).alias("closing"), "doc_id", "text")
-    stretches = min(MAX_STRETCHES, span[2] // STRETCH_DOCS + 1)
-    width = (span[1] - span[0]) // stretches + 1
-    stretch = F.floor((F.lit(span[1]) - F.col("doc_id")) / F.lit(width))
+    stretches = min(MAX_STRETCHES, n // STRETCH_DOCS + 1)
+    shares = F.lit(np.arange(1, stretches + 1) / stretches)
+    cuts = np.unique(docs.agg(F.percentile_approx("doc_id", shares, 10 * stretches)).first()[0])
+
+    def place(ids: pa.Array) -> pa.Array:
+        return pa.array(len(cuts) - np.searchsorted(cuts, ids.to_numpy(zero_copy_only=False)), pa.int64())
+
+    stretch = F.arrow_udf(place, "long")(F.col("doc_id"))
     heads = docs.groupBy(stretch.alias("stretch")).agg(F.max("doc_id").alias("doc_id"))
     order = Window.orderBy("stretch")  # over one row for each stretch, MAX_STRETCHES at most
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

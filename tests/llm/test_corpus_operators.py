@@ -16,7 +16,8 @@ from corpus_pipeline import drop_near_duplicates
 from reviewlab.llm.backoff_scores import backoff_scores
 from reviewlab.llm.components import connected_components
 from reviewlab.llm.decontamination import contamination
-from reviewlab.llm.fingerprints import build_lexicon, compare_fingerprints, edited_text
+from reviewlab.llm.fingerprints import (STRETCH_DOCS, _with_follower, build_lexicon, compare_fingerprints,
+                                        edited_text)
 from reviewlab.llm.known_licenses import LICENSES
 from reviewlab.llm.known_licenses import __file__ as known_licenses_file
 from reviewlab.llm.language import language_model, predict_language
@@ -235,6 +236,18 @@ def test_fingerprints_survive_an_edit(spark, docs, texts):
     assert rows[27].fingerprint == rows[28].fingerprint  # null and empty
 
 
+def test_stretches_are_even_for_uneven_ids(spark):
+    ids = [*range(3000), *range(10**12, 10**12 + 2000), 10**15]
+    docs = spark.createDataFrame([(i, "a") for i in ids], "doc_id long, text string")
+    rows = _with_follower(spark, docs).select("stretch", "closing", "doc_id").collect()
+    assert sorted(r.doc_id for r in rows if not r.closing) == ids
+    assert max(Counter(r.stretch for r in rows).values()) <= 2 * STRETCH_DOCS
+    follower = {r.stretch: r.doc_id for r in rows if r.closing}
+    for stretch, last in follower.items():
+        lowest = min(r.doc_id for r in rows if r.stretch == stretch and not r.closing)
+        assert last == max((i for i in ids if i < lowest), default=max(ids))
+
+
 def test_language_and_quality_on_held_out_texts(spark):
     rng = np.random.default_rng(3)
     parts = {"aa": ["the", "ing", "and"], "bb": ["eau", "ré", "oi"]}
