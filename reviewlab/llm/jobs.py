@@ -17,6 +17,7 @@ from reviewlab.llm.mixing import mix_sources
 from reviewlab.llm.near_duplicates import near_duplicates
 from reviewlab.llm.quality import quality_model, score_quality
 from reviewlab.llm.sharding import assign_shards, number_slots, stored_size
+from reviewlab.llm.simhash_duplicates import simhash_duplicates
 from reviewlab.llm.subword_classifier import not_in_fold
 from reviewlab.sources.tables import load_table, load_tables
 
@@ -81,3 +82,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of the documents, and how well they survive an edit of a third of the text."""
     docs = load_table(spark, data_dir, "documents")
     return compare_fingerprints(spark, docs, build_lexicon(docs))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most four bits."""
+    return simhash_duplicates(spark, load_table(spark, data_dir, "documents"))

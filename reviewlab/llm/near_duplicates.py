@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlab.llm.components import connected_components
+from reviewlab.operators.components import connected_components
 from reviewlab.llm.text_hashing import (mix, seeds, shingle_sets, small_batches, text_buffers,
                                         word_hashes)
 from reviewlab.sources.staging import stage_table

@@ -14,7 +14,7 @@ import pytest
 
 from corpus_pipeline import drop_near_duplicates
 from reviewlab.llm.backoff_scores import backoff_scores
-from reviewlab.llm.components import connected_components
+from reviewlab.operators.components import connected_components
 from reviewlab.llm.decontamination import contamination
 from reviewlab.llm.fingerprints import (STRETCH_DOCS, _with_follower, build_lexicon, compare_fingerprints,
                                         edited_text)
