@@ -43,7 +43,7 @@ def balanced_split(df: DataFrame, label: str = "review_star_rating", key: str =
     of per-(class, bucket) counts gives each bucket's offset by a prefix sum,
     and rows are numbered only within their (class, bucket). The offsets
     table has at most classes x 16^digits rows, so broadcasting it is safe.
-    Defaults: 75% and 25% of the smallest class. The order is the md5 of
+    Defaults: 75% and 25% of the smallest class, which is 0 where a class has no rows. The order is the md5 of
     ``"<seed>:balance:<key>"``, independent of the seeded 75/25 split.
     """
     h = seeded_hash(key, seed, BALANCE_SALT)
@@ -53,8 +53,8 @@ def balanced_split(df: DataFrame, label: str = "review_star_rating", key: str =
     counts = rows.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     prefix = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(prefix), F.lit(0)))
-    smallest = (counts.groupBy(label).agg(F.sum("_n").alias("_c"))
-                .select(F.min("_c")).scalar())
+    sizes = [F.coalesce(F.sum(F.when(F.col(label) == c, F.col("_n"))), F.lit(0)) for c in classes]
+    smallest = counts.select(F.array_min(F.array(*sizes))).scalar()
     train_n = F.lit(train_per_class) if train_per_class is not None else F.floor(smallest * 0.75)
     test_n = F.lit(test_per_class) if test_per_class is not None else F.floor(smallest * 0.25)
     within = Window.partitionBy(label, "_bucket").orderBy("_h", key)

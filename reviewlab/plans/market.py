@@ -35,14 +35,17 @@ def category_praise_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Reference SQL (DuckDB) --------------------------------------------------
 
-_KINDS_SQL = ("list_filter(list_distinct(list_transform(string_split(categories, ','), "
-              "lambda t: lower(regexp_replace(t, '" + EDGE_SPACE_RE + "', '', 'g')))), "
-              "lambda t: t NOT IN (IGNORED))")
+def kinds_sql(ignored: str) -> str:
+    """Distinct tags of a business without the quoted, comma-separated ``ignored`` ones."""
+    return ("list_filter(list_distinct(list_transform(string_split(categories, ','), "
+            "lambda t: lower(regexp_replace(t, '" + EDGE_SPACE_RE + "', '', 'g')))), "
+            "lambda t: t NOT IN (" + ignored + "))")
+
 
 CITY_CATEGORY_GAPS_SQL = "WITH " + FACTS_CTE + """,
 places AS (
   SELECT business_id, lower(state) AS state, lower(city) AS city,
-         """ + _KINDS_SQL.replace("IGNORED", "'', 'restaurants'") + """ AS kinds
+         """ + kinds_sql("'', 'restaurants'") + """ AS kinds
   FROM businesses WHERE struct_extract(attributes, 'RestaurantsTakeOut') IS NOT NULL
     AND state IS NOT NULL AND city IS NOT NULL),
 tagged AS (SELECT business_id, state, city, unnest(kinds) AS category FROM places),
@@ -70,7 +73,7 @@ ORDER BY (city_total * state_tagged - restaurants * state_total) / state_total D
 NEARBY_COMPETITION_SQL = """
 WITH r AS (
   SELECT business_id, stars, latitude, longitude,
-         """ + _KINDS_SQL.replace("IGNORED", "'', 'restaurants', 'food'") + """ AS kinds
+         """ + kinds_sql("'', 'restaurants', 'food'") + """ AS kinds
   FROM businesses WHERE struct_extract(attributes, 'RestaurantsTakeOut') IS NOT NULL
     AND is_open = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL),
 near AS (
@@ -88,7 +91,7 @@ GROUP BY r.business_id
 CATEGORY_PRAISE_COMPLAINTS_SQL = "WITH " + FACTS_CTE + """,
 judged AS (
   SELECT review_id, review_star_rating >= 4 AS high, review_text,
-         """ + _KINDS_SQL.replace("IGNORED", "''") + """ AS kinds
+         """ + kinds_sql("''") + """ AS kinds
   FROM facts WHERE review_text IS NOT NULL AND (review_star_rating >= 4 OR review_star_rating <= 2)),
 tagged AS (SELECT review_id, high, review_text, unnest(kinds) AS category FROM judged),
 totals AS (

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlab.functions.sentiment import ReviewRule, review_scores
 from reviewlab.operators import sentiment as ops
 from reviewlab.plans.base import CURRENT_REVIEWS_CTE, current_reviews_of, facts_of
-from reviewlab.sources.tables import load_table
+from reviewlab.sources.opinion_words import opinion_lexicon
+from reviewlab.sources.tables import load_lexicon
 
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current review's polarity and subjectivity by the plain rule."""
     return ops.lexicon_sentiment(current_reviews_of(spark, data_dir),
-                                 load_table(spark, data_dir, "lexicon"))
+                                 load_lexicon(spark, data_dir))
 
 
 def review_sentiments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The sentiments table of the review facts."""
-    df = ops.review_sentiments(facts_of(spark, data_dir), load_table(spark, data_dir, "lexicon"))
+    df = ops.review_sentiments(facts_of(spark, data_dir), load_lexicon(spark, data_dir))
     if out:
         df.write.mode("overwrite").parquet(out)
     return df
@@ -27,11 +28,17 @@ def review_sentiments(spark: SparkSession, data_dir: str, out: str | None = None
 def review_sentiments_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current review's scores by the richer rule, with plain mean subjectivity."""
     current = current_reviews_of(spark, data_dir).select("review_id", "text")
-    scored = review_scores(current, "text", load_table(spark, data_dir, "lexicon"),
+    scored = review_scores(current, "text", load_lexicon(spark, data_dir),
                            ReviewRule(boosted_subjectivity=False))
     return scored.select("review_id", "polarity", "subjectivity")
 
 
+def sentiment_without_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current review's scores by the richer rule and the library's own opinion words."""
+    current = current_reviews_of(spark, data_dir).select("review_id", "text")
+    return review_scores(current, "text", opinion_lexicon(spark)).select("review_id", "polarity", "subjectivity")
+
+
 # --- Reference SQL (DuckDB) --------------------------------------------------
 
 # Tokens with their 1-based positions, looked up in the lexicon; a word is

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlab import schemas
+from reviewlab.sources.opinion_words import opinion_lexicon
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,3 +28,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, data_dir, n) for n in names]
+
+
+def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment terms of ``data_dir``, or the library's own where the folder has none."""
+    try:
+        return load_table(spark, data_dir, "lexicon")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return opinion_lexicon(spark)

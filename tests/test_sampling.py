@@ -63,3 +63,9 @@ def test_balanced_sets_are_shuffled_and_complete(spark):
     large = [r.review_id for r in sets["large_test"].collect()]
     assert len(train) + len(large) == assigned.count()
     assert train != sorted(train)
+
+
+def test_an_absent_class_leaves_nothing_to_balance(spark):
+    rows = spark.range(40).selectExpr("CAST(id AS string) AS review_id", "CAST(id % 4 + 1 AS double) AS review_star_rating")
+    assert sampling.balanced_split(rows).where("split = 'train' OR balanced").count() == 0
+    assert sampling.balanced_split(rows).count() == 40

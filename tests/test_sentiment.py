@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reviewlab.functions.sentiment import lexicon_scores, review_scores
-from reviewlab.sources.tables import load_table
+from reviewlab.plans.sentiment import sentiment_without_lexicon
+from reviewlab.sources.opinion_words import opinion_lexicon
+from reviewlab.sources.tables import load_lexicon, load_table
 from tests.conftest import data_dir
 
 # made-up review snippets for this test
@@ -59,3 +61,24 @@ def test_large_lexicon_gives_same_scores(spark):
     big_scores = review_scores(reviews, "text", big).select("review_id", "polarity", "subjectivity")
     assert small_scores.exceptAll(big_scores).count() == 0
     assert big_scores.exceptAll(small_scores).count() == 0
+
+
+def test_own_words_keep_the_laws_and_follow_the_stars(spark):
+    texts = ["The food was excellent.", "The food was terrible.", "not good", "good", "very good", "line\n\nterrible",
+             "", "nothing here", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    score = {r.text: (r.polarity, r.subjectivity) for r in review_scores(df, "text", opinion_lexicon(spark)).collect()}
+    assert score[texts[0]][0] > 0 > score[texts[1]][0] and min(score[texts[0]][1], score[texts[1]][1]) > 0
+    assert score["not good"][0] < 0 < score["good"][0] < score["very good"][0] and score["line\n\nterrible"][0] < 0
+    assert score[""] == score["nothing here"] == (0.0, 0.0) and score[None] == (None, None)
+    stars = load_table(spark, data_dir("sf0.01"), "reviews").select("review_id", "stars").distinct()
+    mean = {r.stars: r.p for r in sentiment_without_lexicon(spark, data_dir("sf0.01")).join(stars, "review_id")
+            .groupBy("stars").agg(F.avg("polarity").alias("p")).collect()}
+    assert mean[5.0] - mean[1.0] > 0.3
+
+
+def test_folder_without_lexicon_gets_the_own_words(spark, tmp_path):
+    own = load_lexicon(spark, str(tmp_path))
+    assert own.exceptAll(opinion_lexicon(spark)).count() == 0 < own.count() == own.select("term").distinct().count()
+    given = load_lexicon(spark, data_dir("sf0.001"))
+    assert given.exceptAll(load_table(spark, data_dir("sf0.001"), "lexicon")).count() == 0
