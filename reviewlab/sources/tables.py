@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reviewlab import schemas
 from reviewlab.sources.opinion_words import opinion_lexicon
@@ -30,11 +31,17 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, n) for n in names]
 
 
-def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment terms of ``data_dir``, or the library's own where the folder has none."""
+def read_if_there(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """A Parquet folder with a declared schema, or None where nothing has been written yet."""
     try:
-        return load_table(spark, data_dir, "lexicon")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return opinion_lexicon(spark)
+        return None
+
+
+def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment terms of ``data_dir``, or the library's own where the folder has none."""
+    given = read_if_there(spark, table_path(data_dir, "lexicon"), schemas.LEXICON)
+    return opinion_lexicon(spark) if given is None else given

@@ -1,104 +1,76 @@
 """Streaming jobs over a landing folder of review records.
 
-Records are expected in order of arrival: those with the same ``ingested_at`` in one micro-batch.
+Spark's checkpoint records which files belong to which micro-batch. Each batch is an ordinary
+DataFrame, so everything it does is relational, and what it stores can be read as it is: a batch that is
+run again after a stop stores the same.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlab import schemas
-from reviewlab.functions.calendar import day_of
-from reviewlab.functions.text import code_points
-from reviewlab.operators.cleaning import version_order
-from reviewlab.operators.prepare import FACT_COLUMNS
-from reviewlab.streaming.state import first_arrivals, latest_versions
+from reviewlab.operators.cleaning import VERSION_COLUMNS, version_order
+from reviewlab.operators.prepare import FACT_COLUMNS, prepare_reviews
+from reviewlab.streaming.merged_table import merge_batch, merged_rows
+from reviewlab.streaming.versions import earlier_batches, log_new_versions, write_batch
+
 
+def run_batches(spark: SparkSession, landing: str, checkpoint: str, store: Callable[[DataFrame, int], None],
+                files_per_batch: int | None = None) -> None:
+    """Hand all records that have arrived since the last run to ``store``, then stop.
 
-def review_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Review records as a stream, oldest files first: ``files_per_batch`` files per
-    micro-batch, or all that wait."""
+    Oldest files come first: ``files_per_batch`` files per micro-batch, or all that wait.
+    """
     reader = spark.readStream.schema(schemas.REVIEWS).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
-
-
-def _run(writer) -> None:
-    """Process everything available now, then stop (restartable)."""
-    query = writer.trigger(availableNow=True).start()
+    query = (reader.parquet(landing).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
 
-def _write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Store a micro-batch's rows in its own partition; a batch that is run again replaces them."""
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(table))
-
-
-# --- exactly-once first arrivals ---------------------------------------------
 
 def dedupe_reviews(spark: SparkSession, landing: str, out: str, checkpoint: str,
                    files_per_batch: int | None = None) -> DataFrame:
     """Append each review's first arrival to ``out`` exactly once.
 
-    Seen ids live in the state store; the file sink commits each micro-batch
-    through its own log, so a restart neither loses nor repeats rows.
+    The ids that have been passed on are kept beside the checkpoint. Records are expected in order of
+    arrival; within a micro-batch, ties go to the smallest stars, then text, nulls lowest.
     """
-    firsts = (review_stream(spark, landing, files_per_batch).repartition("review_id")
-              .mapInArrow(first_arrivals, schemas.REVIEWS).dropDuplicates(["review_id"]))
-    _run(firsts.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    return spark.read.schema(schemas.REVIEWS).parquet(out)
-
-
-# --- totals over current versions --------------------------------------------
-
-def version_changes(stream: DataFrame) -> DataFrame:
-    """For each review in a micro-batch its current version (sign 1) and, if it was seen in
-    an earlier batch, the version that was current until then (sign -1).
+    seen = f"{checkpoint}/seen-reviews"
+    first = Window.partitionBy("review_id").orderBy(*[F.col(c).asc_nulls_first() for c in VERSION_COLUMNS])
 
-    Columns: review_date, business_id, stars, sign. The two cancel out when nothing changed.
-    State is a few narrow fields for each batch that a review arrived in.
-    """
-    # Within a micro-batch the current time stands still, also when the batch is run again.
-    newest = (stream.withColumn("batch", F.current_timestamp()).repartition("review_id")
-              .mapInArrow(latest_versions, "review_id string, ingested_at timestamp_ntz, stars double, "
-                                           "date string, business_id string, batch timestamp"))
-    version = F.struct("ingested_at", "stars", day_of("date").alias("review_date"), "business_id",
-                       "batch")
-    seen = (newest.groupBy("review_id").agg(F.collect_set(version).alias("versions"))
-            .select("versions", F.current_timestamp().alias("now")))
-    before = F.array_max(F.filter("versions", lambda v: v["batch"] != F.col("now")))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        known = earlier_batches(spark, seen, "id string, batch_id long", batch_id)
+        new = (batch.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
+               .join(known, F.col("review_id").eqNullSafe(F.col("id")), "left_anti"))
+        write_batch(new, out, batch_id)
+        passed_on = spark.read.parquet(out).where(F.col("batch_id") == batch_id)
+        write_batch(passed_on.select(F.col("review_id").alias("id")), seen, batch_id)
 
-    def signed(v: Column, sign: int) -> Column:
-        fields = [v[c].alias(c) for c in ("review_date", "business_id", "stars")]
-        return F.when(v.isNotNull(), F.struct(*fields, F.lit(sign).alias("sign")))
+    run_batches(spark, landing, checkpoint, store, files_per_batch)
+    return spark.read.schema(schemas.REVIEWS).parquet(out).select(*schemas.REVIEWS.names)
 
-    changes = F.array(signed(F.array_max("versions"), 1), signed(before, -1))
-    return seen.select(F.inline(F.array_compact(changes)))
 
+def _keep_totals(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None,
+                 key: str, sums: dict[str, Column], derived: dict[str, Column]) -> None:
+    """Keep sums over the current versions of all reviews in ``table``, one row for each key."""
+    kind = {"review_date": "date", "business_id": "string"}[key]
+    schema = ", ".join([f"{key} {kind}", *[f"{name} double" for name in sums]])
 
-def _keep_totals(changes: DataFrame, key: str, sums: dict[str, Column], table: str,
-                 checkpoint: str) -> DataFrame:
-    """Store by how much each micro-batch changes the sums of each key, and return their totals.
+    def add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
+        totals = rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums])
+        return totals.where(f"{next(iter(sums))} != 0").withColumns(derived)
 
-    A batch writes only the keys that it changes, and never reads what earlier ones wrote.
-    """
     def store(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.groupBy(key).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
-        _write_batch(changed.where(" OR ".join(f"{name} != 0" for name in sums)), table, batch_id)
+        changes = log_new_versions(spark, batch, batch_id, f"{checkpoint}/versions")
+        changed = changes.groupBy(key).agg(*[F.sum(c).cast("double").alias(name) for name, c in sums.items()])
+        merge_batch(spark, table, batch_id, changed, key, schema, add_up)
 
-    _run(changes.writeStream.foreachBatch(store).outputMode("update")
-         .option("checkpointLocation", checkpoint))
-    kinds = {"review_date": "date", "star_sum": "double", "business_id": "string"}
-    schema = ", ".join(f"{c} {kinds.get(c, 'long')}" for c in (key, *sums))
-    return (changes.sparkSession.read.schema(schema).parquet(table)
-            .groupBy(key).agg(*[F.sum(c).alias(c) for c in sums]))
+    run_batches(spark, landing, checkpoint, store, files_per_batch)
 
 
 def reviews_per_day(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -107,79 +79,50 @@ def reviews_per_day(spark: SparkSession, landing: str, table: str, checkpoint: s
 
     Re-deliveries change nothing; an edit moves a review only when its date changed.
     """
-    changes = version_changes(review_stream(spark, landing, files_per_batch))
-    totals = _keep_totals(changes, "review_date", {"count": F.col("sign")}, table, checkpoint)
-    return totals.where(F.col("count") != 0)
+    _keep_totals(spark, landing, table, checkpoint, files_per_batch, "review_date", {"n": F.col("sign")},
+                 {"count": F.col("n").cast("long")})
+    return merged_rows(spark, table, "review_date date, count long")
 
 
 def business_rating(spark: SparkSession, landing: str, table: str, checkpoint: str,
                     files_per_batch: int | None = None) -> DataFrame:
     """Keep per-business review counts and mean stars of current reviews in ``table``."""
-    changes = version_changes(review_stream(spark, landing, files_per_batch))
     rated = F.col("stars").isNotNull()
-    totals = _keep_totals(changes, "business_id", {
-        "reviews": F.col("sign"),
-        "star_sum": F.when(rated, F.col("sign") * F.col("stars")).otherwise(0.0),
-        "star_n": F.when(rated, F.col("sign")).otherwise(0)}, table, checkpoint)
-    return totals.where("reviews != 0").select(
-        "business_id", "reviews",
-        F.when(F.col("star_n") > 0, F.col("star_sum") / F.col("star_n")).alias("average_stars"))
-
-
-# --- fact table kept current by merging arrival batches ----------------------
-
-FACT_LOG_COLUMNS = [*FACT_COLUMNS, "ingested_at", "joined"]
+    _keep_totals(spark, landing, table, checkpoint, files_per_batch, "business_id",
+                 {"n": F.col("sign"), "star_n": F.when(rated, F.col("sign")).otherwise(0),
+                  "star_sum": F.when(rated, F.col("sign") * F.col("stars")).otherwise(0.0)},
+                 {"reviews": F.col("n").cast("long"),
+                  "average_stars": F.when(F.col("star_n") > 0, F.col("star_sum") / F.col("star_n"))})
+    return merged_rows(spark, table, "business_id string, reviews long, average_stars double")
 
 
-def _latest_logged(spark: SparkSession, log: str) -> DataFrame:
-    """The latest logged version of each review, in the order of current reviews, so that the
-    result does not depend on batch boundaries."""
-    order = [F.col("ingested_at").desc_nulls_last(), F.col("review_star_rating").desc_nulls_last(),
-             F.col("review_text").desc_nulls_last(), F.col("batch_id").desc()]
-    w = Window.partitionBy("review_id").orderBy(*order)
-    return (spark.read.parquet(log).withColumn("_v", F.row_number().over(w))
-            .where(F.col("_v") == 1).drop("_v"))
+LOOKED_UP = "business_star_rating double, categories string, review_count long, average_user_rating double, joined boolean"
+STORED_REVIEWS = ", ".join([*[f"{f.name} {f.dataType.simpleString()}" for f in schemas.REVIEWS.fields], LOOKED_UP])
 
 
-def current_facts(spark: SparkSession, log: str) -> DataFrame:
-    """The fact table: per review_id the latest logged version, if it joined."""
-    return _latest_logged(spark, log).where("joined").select(*FACT_COLUMNS)
+def current_facts(spark: SparkSession, table: str) -> DataFrame:
+    """The fact table as it stands after the last merged batch."""
+    stored = merged_rows(spark, table, STORED_REVIEWS).where("joined")
+    return prepare_reviews(stored, carry=("business_star_rating", "categories", "review_count",
+                                          "average_user_rating")).select(*FACT_COLUMNS)
 
 
-def compact_facts(spark: SparkSession, log: str, new_log: str) -> None:
-    """Write the log without replaced versions to a new folder.
+def upsert_review_facts(spark: SparkSession, landing: str, restaurants: DataFrame, users: DataFrame, table: str,
+                        checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Merge arrival batches into the fact table by review_id.
 
-    :func:`upsert_review_facts` can go on from there with the same checkpoint.
+    Restaurants and users are static tables. A record that finds neither is stored too, as not joined,
+    so that it still replaces an earlier version that did.
     """
-    _latest_logged(spark, log).write.partitionBy("batch_id").parquet(new_log)
-
+    def latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(*version_order())
+        return rows.withColumn("_version", F.row_number().over(order)).where("_version = 1").drop("_version")
 
-def upsert_review_facts(spark: SparkSession, landing: str, restaurants: DataFrame,
-                        users: DataFrame, log: str, checkpoint: str,
-                        files_per_batch: int | None = None) -> DataFrame:
-    """Merge arrival batches into the fact table by review_id.
+    def store(batch: DataFrame, batch_id: int) -> None:
+        found = (batch.join(restaurants.withColumn("_r", F.lit(True)), "business_id", "left")
+                 .join(users.withColumn("_u", F.lit(True)), "user_id", "left")
+                 .withColumn("joined", F.col("_r").isNotNull() & F.col("_u").isNotNull()).drop("_r", "_u"))
+        merge_batch(spark, table, batch_id, found, "review_id", STORED_REVIEWS, latest)
 
-    Each batch keeps its winning record per review_id, looks up the restaurant
-    and user (static tables; a miss is recorded as ``joined = false`` so a
-    later unjoinable version still replaces an earlier joined one) and writes
-    its rows to its own ``batch_id`` partition. The checkpoint records the
-    last committed batch; a re-run batch overwrites its own partition with
-    the same rows, so it changes nothing.
-    """
-    stream = review_stream(spark, landing, files_per_batch)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("review_id").orderBy(*version_order())
-        winners = batch.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
-        rows = (winners
-                .join(restaurants.withColumn("_r", F.lit(True)), "business_id", "left")
-                .join(users.withColumn("_u", F.lit(True)), "user_id", "left")
-                .select("user_id", "review_count", "average_user_rating", "business_star_rating",
-                        code_points("text").alias("length_of_review_text"), "categories",
-                        F.col("stars").alias("review_star_rating"), "review_id", "business_id",
-                        F.col("text").alias("review_text"), "ingested_at",
-                        (F.col("_r").isNotNull() & F.col("_u").isNotNull()).alias("joined")))
-        _write_batch(rows, log, batch_id)
-
-    _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
-    return current_facts(spark, log)
+    run_batches(spark, landing, checkpoint, store, files_per_batch)
+    return current_facts(spark, table)
