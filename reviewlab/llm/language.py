@@ -28,17 +28,21 @@ def predict_language(docs: DataFrame, model: SubwordModel) -> DataFrame:
 
     Texts that are null or have no letter are ``und`` with score 0 and rejected. Others get the
     likeliest learned language, and are rejected if the score is below the model's least
-    confidence. Every row is kept; existing columns of these names are replaced.
+    confidence. A model that has learned no language calls all texts ``und`` with score 0, and rejects only
+    those without letters. Every row is kept; existing columns of these names are replaced; an
+    empty table gives an empty result.
     """
     docs = docs.drop("lang_pred", "score", "rejected")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, max_bytes=1 << 20):
             column = batch.column("text")
-            sure = model.probabilities(column)
             letters = np.array([any(map(str.isalpha, text or "")) for text in column.to_pylist()])
-            names = np.array(model.labels, object)[sure.argmax(axis=1)]
-            score = np.where(letters, sure.max(axis=1), 0.0)
+            names, score = UNDETERMINED, np.zeros(batch.num_rows)
+            if model.labels:
+                sure = model.probabilities(column)
+                names = np.array(model.labels, object)[sure.argmax(axis=1)]
+                score = np.where(letters, sure.max(axis=1), 0.0)
             yield pa.record_batch(
                 [*batch.columns, pa.array(np.where(letters, names, UNDETERMINED), pa.string()),
                  pa.array(score), pa.array(~letters | (score < model.least_confidence))],

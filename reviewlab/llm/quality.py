@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -28,15 +29,18 @@ def quality_model(spark: SparkSession, docs: DataFrame, labels: DataFrame,
 def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """Add ``score``, the probability of good quality, to the documents.
 
-    Null and empty texts are scored by the model's bias alone. Every row is kept; an existing
-    ``score`` column is replaced.
+    Null and empty texts are scored by the model's bias alone. A model that has only seen one label
+    gives every text its score, 0 or 1, and one that has seen none gives 0.5. Every row is kept; an existing
+    ``score`` column is replaced; an empty table gives an empty result.
     """
     docs = docs.drop("score")
-    good = model.labels.index(1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, max_bytes=1 << 20):
-            sure = model.probabilities(batch.column("text"))[:, good]
+            if len(model.labels) < 2:
+                sure = np.full(batch.num_rows, float(model.labels[0]) if model.labels else 0.5)
+            else:
+                sure = model.probabilities(batch.column("text"))[:, model.labels.index(1)]
             yield pa.record_batch([*batch.columns, pa.array(sure)], [*batch.schema.names, "score"])
 
     return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("score", DoubleType())]))

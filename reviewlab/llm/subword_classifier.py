@@ -23,6 +23,7 @@ BUCKET_BITS = 16
 BYTE_RUNS = (2, 3, 4)
 KINDS = 2 + len(BYTE_RUNS)
 SPAN = 1 << 20
+RUNNING_SCORES = 1 << 19  # scores summed at a time, however many labels there are
 
 
 def _features(data: np.ndarray, where: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray,
@@ -64,16 +65,19 @@ class SubwordModel:
         data, where = text_buffers(column)
         shape = (len(column), len(self.labels))
         sums, counts = np.zeros((KINDS, *shape)), np.zeros((KINDS, len(column), 1))
+        step = max(1024, RUNNING_SCORES // max(1, len(self.labels)))
         for buckets, begin, end, kind in _features(data, where):
-            running = np.zeros((len(buckets) + 1, shape[1]))
-            np.cumsum(self.scores[buckets], axis=0, out=running[1:])
-            sums[kind] += running[end] - running[begin]
             counts[kind, :, 0] += end - begin
+            for low in range(0, len(buckets), step):
+                part = self.scores[buckets[low:low + step]]
+                running = np.zeros((len(part) + 1, shape[1]))
+                np.cumsum(part, axis=0, out=running[1:])
+                sums[kind] += running[np.clip(end - low, 0, len(part))] - running[np.clip(begin - low, 0, len(part))]
         return softmax((sums / np.maximum(counts, 1)).sum(axis=0) / KINDS + self.bias)
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(axis=-1, keepdims=True))
+    e = np.exp(x - x.max(axis=-1, keepdims=True, initial=-np.inf))
     return e / e.sum(axis=-1, keepdims=True)
 
 
@@ -122,11 +126,12 @@ def train(sample: list[tuple], dimensions: int = 16, epochs: int = 5, rate: floa
     Calibration divides the scores by the temperature with the least log loss on texts that
     training did not see. ``least_confidence`` is what ``trusted_share`` of those that are
     predicted rightly reach, but a half at most: a surer prediction is likelier right than wrong.
+    An empty sample gives a model without labels.
     """
     rng = np.random.default_rng(seed)
     labels = sorted({label for label, _, _ in sample}, key=str)
     if not labels:
-        raise ValueError("no labelled texts to learn from")
+        return SubwordModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0, np.float32))
     wanted = {label: i for i, label in enumerate(labels)}
     order = rng.permutation(len(sample))
     held, learned = order[:len(order) // 5], order[len(order) // 5:]
