@@ -6,7 +6,10 @@ adds each document's shard.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlab.llm.decontamination import contamination
 from reviewlab.llm.language import language_model, predict_language
@@ -17,15 +20,25 @@ from reviewlab.sources.staging import stage_table
 from reviewlab.sources.tables import load_table
 
 
+READ_COLUMNS = ("doc_id", "text", "lang", "source")
+
+
 def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose ids are not in ``dropped``, which is written first so that its size is known."""
     return docs.join(stage_table(spark, dropped.select("doc_id"), "dropped"), "doc_id", "left_anti")
 
 
+def _keeping(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``step`` leaves. Columns that no step reads go by numbers meanwhile, so that
+    none of them clashes with one that the step makes."""
+    aside = {c: c if c in READ_COLUMNS else f"own column {i}" for i, c in enumerate(docs.columns)}
+    return step(docs.withColumnsRenamed(aside)).select(*[F.col(name).alias(c) for c, name in aside.items()])
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language stays in doubt."""
     model = language_model(spark, docs)
-    return predict_language(docs, model).where("NOT rejected").select(docs.columns)
+    return _keeping(docs, lambda d: predict_language(d, model).where("NOT rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,11 +55,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Read small sources up to twice, so that large ones weigh less; no document is lost."""
-    return mix_sources(spark, docs, max_repeats=2.0).select(docs.columns)
+    return _keeping(docs, lambda d: mix_sources(spark, d, max_repeats=2.0))
 
 
 def write_ready_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document one of sixteen shards of near-equal bytes."""
+    """Give each document one of sixteen shards of near-equal bytes, in place of any earlier ``shard``."""
     return assign_shards(spark, docs, shards=16)
 
 
