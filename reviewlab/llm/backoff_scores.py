@@ -1,14 +1,14 @@
-"""Language-model scores of documents by stupid backoff over the corpus's own word pairs.
+"""Language-model scores of documents by stupid backoff over the corpus's own runs of words.
 
-A word that follows another scores ``pairs / firsts``: how often the two stand together, out of
-all places of the first. Pairs seen less than twice are not in the model; there the word scores
-``BACKOFF * places of the word / all words``, and the first word of a text that share itself.
+A word that follows others scores how often the whole run occurs, out of all places of the run
+without it. Runs that occur once are only the document itself and not in the model; there
+the word scores ``BACKOFF`` times what the next shorter run gives it, down to the word's own share.
 
-Words are hashed into a vocabulary of fixed size, whose counts every task can hold. Pair counts
-grow with the corpus and stay distributed: the pairs of all texts are dealt out by hash, and
-where they meet they are counted and scored, and the sums go back to the batch that the
-documents came from. Pairs that are common everywhere are counted first and scored on the
-spot, so that none of them fills one task.
+Documents are gathered into homes of a few megabytes. Each home sends every different run that
+it holds once, with its number, to the group that the run's hash belongs to. The groups hold the
+count tables: they add up the numbers of all homes and send the totals back, where they are
+joined to the words of each document. As no run comes more than once from a home, common ones
+weigh no more than rare ones, and no table has to fit into one task.
 """
 
 from __future__ import annotations
@@ -20,142 +20,103 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlab.llm.text_hashing import mix, small_batches, text_buffers, word_hashes
+from reviewlab.llm.text_hashing import NON_SPACE, mix, seeds, small_batches, text_buffers, word_hashes
 
-VOCABULARY_BITS = 22
 BACKOFF = 0.4
 LEAST_COUNT = 2
-COMMON_SHARE = 1e-4  # of the words of a batch; a pair with this share overall has it in some batch
-MOST_COMMON = 65_536
-PAIRS_PER_GROUP = 3_000_000
-
-_COUNTS = "key long, n long"
-
-
-def _words_and_pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Vocabulary entries of all words, where each text starts, all pairs and their texts."""
-    hashes, first = word_hashes(*text_buffers(column))
-    words = (hashes >> np.uint64(64 - VOCABULARY_BITS)).astype(np.int64)
-    owner = np.repeat(np.arange(len(column)), np.diff(first))
-    same = owner[1:] == owner[:-1]
-    return words, first, ((words[:-1] << VOCABULARY_BITS) | words[1:])[same], owner[1:][same]
-
-
-def _counts(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(keys, pa.int64()), pa.array(n, pa.int64())], ["key", "n"])
+HOME_BYTES = 8 << 20
+RUNS_PER_GROUP = 3_000_000
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words, and under negative keys the pairs that are common in some batch."""
-    total = np.zeros(1 << VOCABULARY_BITS, np.int64)
+    """Bytes and words of each batch. A word begins where none was before it in its text."""
     for batch in small_batches(batches):
-        words, _, pairs, _ = _words_and_pairs(batch.column("text"))
-        total += np.bincount(words, minlength=len(total))
-        found, n = np.unique(pairs, return_counts=True)
-        common = n >= max(LEAST_COUNT, COMMON_SHARE * len(words))
-        yield _counts(-1 - found[common], n[common])
-    used = np.flatnonzero(total)
-    yield _counts(used, total[used])
-
-
-def _places(pairs: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each pair stands in a sorted table, and whether it is there."""
-    at = np.minimum(np.searchsorted(table, pairs), max(0, len(table) - 1))
-    return at, (table[at] == pairs) if len(table) else np.zeros(len(pairs), bool)
-
-
-def backoff_scores(docs: DataFrame) -> DataFrame:
+        data, where = text_buffers(batch.column("text"))
+        inside = NON_SPACE[data[where[0]:where[-1]]]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        starts = np.unique(where[:-1] - where[0])
+        starts = starts[starts < len(inside)]
+        begins[starts] = inside[starts]
+        yield pa.record_batch([pa.array([len(inside)]), pa.array([int(begins.sum())])], ["bytes", "words"])
+
+
+class Runs:
+    """Runs of up to ``order`` words that end at each word of some texts, by 64-bit hash."""
+
+    def __init__(self, column: pa.ChunkedArray, order: int):
+        words, self.first = word_hashes(*text_buffers(column.cast(pa.large_string()).combine_chunks()))
+        self.owner = np.repeat(np.arange(len(column)), np.diff(self.first))
+        place = np.arange(len(words)) - self.first[:-1][self.owner]
+        self.ends, hashes = [np.arange(len(words))], [words]
+        run = words
+        for n, factor in enumerate(seeds(order - 1, salt=11), start=1):
+            run = np.concatenate((run[:1], mix(run[:-1] * factor + words[1:])))
+            self.ends.append(np.flatnonzero(place >= n))
+            hashes.append(run[self.ends[-1]])
+        self.hashes = np.concatenate(hashes)
+
+    def counts(self, different: np.ndarray) -> Iterator[np.ndarray]:
+        """For each length the counts of the runs that end at each word, 0 where a text has too few words."""
+        for ends, found in zip(self.ends, np.split(different, np.cumsum([len(e) for e in self.ends])[:-1])):
+            counts = np.zeros(len(self.owner))
+            counts[ends] = found
+            yield counts
+
+
+def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
     """One row per document: doc_id, n_words, log_score (sum over its words), mean_log_score.
 
-    Words stand between white space, A-Z as a-z. Texts without words and null texts have
-    log_score 0 and a null mean. Rows that repeat a doc_id are scored as one document; a null
-    doc_id counts as -1. Other columns are ignored.
+    Runs of up to ``order`` words are counted. Words stand between white space, A-Z as a-z. Texts
+    without words and null texts have log_score 0 and a null mean. Rows that repeat a doc_id are
+    scored as one document; a null doc_id counts as -1. Other columns are ignored; an empty table gives an
+    empty result.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
-    counted = docs.select("text").mapInArrow(_count_words, _COUNTS)
-    counted = counted.groupBy("key").agg(F.sum("n").alias("n")).persist()
-    words = counted.where("key >= 0").toArrow()  # at most the size of the vocabulary
-    seen = np.zeros(1 << VOCABULARY_BITS, np.int64)
-    seen[words.column("key").to_numpy()] = words.column("n").to_numpy()
-    all_words = max(1, int(seen.sum()))
-    log_seen = np.log(np.maximum(seen, 1)).astype(np.float32)
-    common = counted.where("key < 0").orderBy(F.desc("n"), "key").limit(MOST_COMMON).toArrow()
-    counted.unpersist()
-    common = np.sort(-1 - common.column("key").to_numpy())
-
-    def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(common), np.int64)
-        for batch in small_batches(batches):
-            at, there = _places(_words_and_pairs(batch.column("text"))[2], common)
-            total += np.bincount(at[there], minlength=len(common))
-        yield _counts(np.arange(len(common)), total)
-
-    rows = docs.select("text").mapInArrow(count_common, _COUNTS).groupBy("key").agg(F.sum("n")).toArrow()
-    common_n = np.zeros(len(common), np.int64)
-    common_n[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
-    groups = all_words // PAIRS_PER_GROUP + 1
-
-    def score(pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
-        first, second = pairs >> VOCABULARY_BITS, pairs & ((1 << VOCABULARY_BITS) - 1)
-        return np.where(n >= LEAST_COUNT, np.log(np.maximum(n, 1)) - log_seen[first],
-                        np.log(BACKOFF) + log_seen[second] - np.log(all_words))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs by group, packed: the documents, how many pairs each has, and the pairs."""
-        for batch in small_batches(batches):
-            ids = batch.column("doc_id").to_numpy()
-            words, first, pairs, owner = _words_and_pairs(batch.column("text"))
-            at, there = _places(pairs, common)
-            scores = score(pairs[there], common_n[at[there]]) if there.any() else np.empty(0)
-            known = np.bincount(owner[there], scores, len(ids))
-            starts = np.flatnonzero(np.diff(first))
-            known[starts] += log_seen[words[first[starts]]] - np.log(all_words)
-            # Known scores need no meeting; they go to any group, here under a negative number.
-            home = int(ids[0])
-            packed = [(-1 - home % groups, home, ids.tobytes(), np.diff(first).tobytes(),
-                       known.tobytes(), b"")]
-            pairs, owner = pairs[~there], owner[~there]
-            group = (mix(pairs.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
-            ends = np.searchsorted(group[order], np.arange(groups + 1))
-            for g in np.flatnonzero(np.diff(ends)):
-                mine = order[ends[g]:ends[g + 1]]
-                texts, sizes = np.unique(owner[mine], return_counts=True)
-                packed.append((int(g), home, ids[texts].tobytes(), sizes.tobytes(),
-                               (pairs[mine] & 0xFFFFFFFF).astype(np.uint32).tobytes(),
-                               (pairs[mine] >> 32).astype(np.uint16).tobytes()))
-            yield pa.record_batch([pa.array(column) for column in zip(*packed)], dealt)
-
-    def meet(table: pa.Table) -> pa.Table:
-        """Count the pairs of one group over all documents, and sum their scores per document."""
-        group, home, ids, sizes, low, high = (table.column(c).to_pylist() for c in dealt.names)
-        if group[0] < 0:
-            return pa.table([pa.array(x) for x in (home, ids, sizes, low)], answers)
-        pairs = (np.frombuffer(b"".join(high), np.uint16).astype(np.int64) << 32
-                 | np.frombuffer(b"".join(low), np.uint32))
-        found, where, n = np.unique(pairs, return_inverse=True, return_counts=True)
-        counts = np.frombuffer(b"".join(sizes), np.int64)
-        sums = np.add.reduceat(score(found, n)[where], np.cumsum(counts) - counts)
-        ends = np.cumsum([len(x) // 8 for x in ids])
-        return pa.table([pa.array(home), pa.array(ids), pa.array([bytes(len(x)) for x in ids]),
-                         pa.array([part.tobytes() for part in np.split(sums, ends[:-1])])], answers)
-
-    def gather(table: pa.Table) -> pa.Table:
-        """Add up what the groups found for the documents of one batch."""
-        ids, n_words, sums = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-                              for c, kind in (("ids", np.int64), ("words", np.int64), ("sums", np.float64)))
-        found, where = np.unique(ids, return_inverse=True)
-        total = np.zeros(len(found), np.int64)
-        np.add.at(total, where, n_words)
-        return pa.table([pa.array(found), pa.array(total), pa.array(np.bincount(where, sums))],
-                        ["doc_id", "n_words", "log_score"])
-
-    answers = ["home", "ids", "words", "sums"]
-    dealt = pa.schema([("group", pa.int64()), ("home", pa.int64()), ("ids", pa.binary()),
-                       ("sizes", pa.binary()), ("low", pa.binary()), ("high", pa.binary())])
-    return (docs.mapInArrow(deal, "group long, home long, ids binary, sizes binary, "
-                                 "low binary, high binary")
-            .groupBy("group").applyInArrow(meet, "home long, ids binary, words binary, sums binary")
-            .groupBy("home").applyInArrow(gather, "doc_id long, n_words long, log_score double")
-            .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
+    size = docs.select("text").mapInArrow(_count_words, "bytes long, words long").agg(
+        F.sum("bytes").alias("bytes"), F.sum("words").alias("words")).first()
+    all_words = size.words or 1
+    homes, groups = (size.bytes or 0) // HOME_BYTES + 1, all_words * order // RUNS_PER_GROUP + 1
+    at_home = docs.withColumn("home", F.pmod(F.xxhash64("doc_id"), F.lit(homes))).groupBy("home")
+
+    def ask(table: pa.Table) -> pa.Table:
+        """A home's different runs and their numbers, cut by group. Sorted hashes keep groups together."""
+        runs, n = np.unique(Runs(table.column("text"), order).hashes, return_counts=True)
+        group = ((runs >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        asked, starts = np.unique(group, return_index=True)
+        parts = [[x[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(runs)])]
+                 for x in (runs, n.astype(np.uint32))]
+        return pa.table([pa.array(asked), pa.array(np.full(len(asked), table.column("home")[0].as_py())),
+                         *[pa.array(p, pa.binary()) for p in parts]], ["group", "home", "runs", "n"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """Totals over all homes, in the order in which each home asked."""
+        runs = [np.frombuffer(r, np.uint64) for r in table.column("runs").to_pylist()]
+        n = np.frombuffer(b"".join(table.column("n").to_pylist()), np.uint32)
+        _, which = np.unique(np.concatenate(runs), return_inverse=True)
+        totals = np.bincount(which, n)[which].astype(np.int64)
+        ends = np.cumsum([len(r) for r in runs])[:-1]
+        return pa.table([table.column("home"), table.column("group"),
+                         pa.array([t.tobytes() for t in np.split(totals, ends)], pa.binary())], ["home", "group", "totals"])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        runs = Runs(texts.column("text"), order)
+        totals = np.frombuffer(b"".join(answers.sort_by("group").column("totals").to_pylist()), np.int64)
+        _, which = np.unique(runs.hashes, return_inverse=True)
+        shorter = scores = None
+        for counts in runs.counts(totals[which] if len(which) else totals):
+            logs = np.log(np.maximum(counts, 1))
+            if scores is None:
+                scores = logs - np.log(all_words)
+            else:
+                # The run without its last word ends one word earlier.
+                scores = np.where(counts >= LEAST_COUNT, logs - np.roll(shorter, 1), scores + np.log(BACKOFF) * (counts > 0))
+            shorter = logs
+        ids, which = np.unique(texts.column("doc_id").to_numpy(), return_inverse=True)
+        return pa.table([pa.array(ids), pa.array(np.bincount(which, np.diff(runs.first)).astype(np.int64)),
+                         pa.array(np.bincount(which[runs.owner], scores, len(ids)).astype(float))], ["doc_id", "n_words", "log_score"])
+
+    asked = at_home.applyInArrow(ask, "group long, home long, runs binary, n binary")
+    totals = asked.groupBy("group").applyInArrow(add_up, "home long, group long, totals binary")
+    return (at_home.cogroup(totals.groupBy("home")).applyInArrow(score, "doc_id long, n_words long, log_score double")
             .withColumn("mean_log_score", F.expr("try_divide(log_score, n_words)")))

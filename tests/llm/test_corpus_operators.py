@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import drop_near_duplicates
+from reviewlab.llm import backoff_scores as backoff_module
 from reviewlab.llm.backoff_scores import backoff_scores
 from reviewlab.operators.components import connected_components
 from reviewlab.llm.decontamination import contamination
@@ -139,17 +140,25 @@ def test_proximity_match_of_a_changed_passage(spark):
     assert got == {1: (1, 1), 2: (0, 0)}
 
 
-def test_backoff_scores_match_direct_counts(docs, texts, nothing):
+@pytest.mark.parametrize("order, home_bytes", [(2, 8 << 20), (2, 4000), (3, 4000)])
+def test_backoff_scores_match_direct_counts(monkeypatch, docs, texts, nothing, order, home_bytes):
+    monkeypatch.setattr(backoff_module, "HOME_BYTES", home_bytes)
+    monkeypatch.setattr(backoff_module, "RUNS_PER_GROUP", home_bytes)
     words = [split_words(t) for t in texts]
-    single, pairs = Counter(itertools.chain(*words)), Counter(p for w in words for p in zip(w, w[1:]))
-    total = sum(single.values())
-    got = {r.doc_id: r for r in backoff_scores(docs).collect()}
+    seen = Counter(tuple(w[i:i + n]) for w in words for n in range(1, order + 1) for i in range(len(w) - n + 1))
+    total = sum(map(len, words))
+
+    def score(run):
+        if len(run) == 1:
+            return seen[run] / total
+        return seen[run] / seen[run[:-1]] if seen[run] >= 2 else 0.4 * score(run[1:])
+
+    got = {r.doc_id: r for r in backoff_scores(docs, order).collect()}
     for i, w in enumerate(words):
-        want = math.log(single[w[0]] / total) if w else 0.0
-        want += sum(math.log(pairs[p] / single[p[0]] if pairs[p] >= 2 else 0.4 * single[p[1]] / total)
-                    for p in zip(w, w[1:]))
-        assert got[i].n_words == len(w) and got[i].log_score == pytest.approx(want, rel=1e-4)
-    assert backoff_scores(nothing).count() == 0
+        want = sum(math.log(score(tuple(w[max(0, j - order + 1):j + 1]))) for j in range(len(w)))
+        assert got[i].n_words == len(w) and got[i].log_score == pytest.approx(want, rel=1e-9)
+        assert (got[i].mean_log_score is None) == (not w)
+    assert len(got) == len(texts) and backoff_scores(nothing).count() == 0
 
 
 def test_licences_in_other_dress(spark):
