@@ -5,8 +5,9 @@
 2. A class is sketched into registers: truncated minima of independent hashes on an
    exponential scale. Sketches of parts merge by the maximum of each register, and
    similar sets agree in many of them.
-3. Registers are banded. Classes that share a band hang on the band's first class, and
-   the connected groups of those links hold every pair worth a look.
+3. Registers are banded. Classes that share a band are compared by their registers at once,
+   so texts that only share a template stay apart. Where very many share one, they hang on the
+   band's first class instead. The connected groups of these links hold every pair worth a look.
 4. Within a group, similarity is estimated from the registers by maximum likelihood;
    texts with a close partner are compared on their whole sets.
 5. The confirmed links' connected components are the result.
@@ -35,6 +36,7 @@ REGISTERS = 256
 MOST_MISSED = 4e-5  # share of the pairs just at the limit that may have no band in common
 BASE, RATE, LIMIT = 1.001, 20.0, 65534  # scale of the registers, and their largest value
 BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 2_000_000
+SMALL_BAND = 64  # classes of a band up to which its pairs are compared by their registers
 MARGIN = 0.2  # how far an estimate may lie below the limit: over six standard errors
 
 _FACTORS = (seeds(REGISTERS, salt=4) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -51,19 +53,22 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, LIMIT).astype(np.uint16)
 
 
-def estimated_similarity(one: np.ndarray, others: np.ndarray, size: int,
+def estimated_similarity(one: np.ndarray, others: np.ndarray, size: int | np.ndarray,
                          sizes: np.ndarray) -> np.ndarray:
     """Maximum-likelihood Jaccard similarity of a set to others from their registers and sizes.
 
+    With rows of registers for ``one``, each is compared with the row of ``others`` at its place.
+
     With both sizes known, the counts of larger, smaller and equal registers follow
     from the similarity alone; Fisher scoring finds its best value.
     """
     above = (one > others).sum(axis=1)
     below = (one < others).sum(axis=1)
-    equal = len(one) - above - below
+    registers_each = others.shape[1]
+    equal = registers_each - above - below
     u, v = size / (size + sizes), sizes / (size + sizes)
     upper = np.minimum(u / v, v / u)
-    j = np.clip(equal / len(one), 0, upper * 0.999)
+    j = np.clip(equal / registers_each, 0, upper * 0.999)
     log_b = np.log(BASE)
 
     def shares(j):
@@ -76,7 +81,7 @@ def estimated_similarity(one: np.ndarray, others: np.ndarray, size: int,
         rest = np.maximum(1 - p - q, 1e-9)
         dp, dq = -v, -u  # slopes of p and q, up to a factor near 1
         slope = above * dp / p + below * dq / q - equal * (dp + dq) / rest
-        weight = len(one) * (dp**2 / p + dq**2 / q + (dp + dq)**2 / rest)
+        weight = registers_each * (dp**2 / p + dq**2 / q + (dp + dq)**2 / rest)
         j = np.clip(j + slope / weight, 0, upper * 0.999)
     return j
 
@@ -127,6 +132,28 @@ def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                               ["doc_id", "group", "blocks", "sketch", "shingles"])
 
 
+def _near_pairs(spark: SparkSession, bands: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a band and are close by their registers."""
+    other = bands.select("band", F.col("doc_id").alias("b"))
+    pairs = (bands.select("band", F.col("doc_id").alias("a")).join(other, "band").where("a > b")
+             .select("a", "b").distinct())
+    pairs = stage_table(spark, pairs, "band-pairs")
+    for side in ("a", "b"):
+        pairs = pairs.join(firsts.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"),
+                                         F.col("sketch").alias(f"sketch_{side}")), side)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            one, two = (np.frombuffer(b"".join(batch.column(f"sketch_{side}").to_pylist()), np.uint16)
+                        .reshape(-1, REGISTERS) for side in ("a", "b"))
+            alike = estimated_similarity(one, two, *(batch.column(f"size_{side}").to_numpy() for side in ("a", "b")))
+            yield batch.select(["a", "b"]).filter(pa.array(alike >= percent / 100 - MARGIN))
+
+    return pairs.mapInArrow(compare, "a long, b long")
+
+
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections, from 0/1 matrices of a few thousand shingles each."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -202,8 +229,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     bands = stage_table(spark, bands, "bands")
     hubs = stage_table(spark, bands.groupBy("band").agg(
         F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1"), "band-hubs")
-    groups = connected_components(spark, bands.join(hubs, "band").where("doc_id != hub")
-                                  .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    shared = bands.join(hubs, "band")
+    near = _near_pairs(spark, shared.where(F.col("n") <= SMALL_BAND), firsts, percent)
+    crowded = (shared.where((F.col("n") > SMALL_BAND) & (F.col("doc_id") != F.col("hub")))
+               .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    groups = connected_components(spark, near.union(crowded))
     groups = stage_table(spark, groups, "candidate-groups")
 
     links = _confirmed_links(spark, texts, firsts, groups, percent)
