@@ -36,7 +36,7 @@ REGISTERS = 256
 MOST_MISSED = 4e-5  # share of the pairs just at the limit that may have no band in common
 BASE, RATE, LIMIT = 1.001, 20.0, 65534  # scale of the registers, and their largest value
 BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 2_000_000
-SMALL_BAND = 64  # classes of a band up to which its pairs are compared by their registers
+SMALL_BAND = 16  # classes of a band up to which its pairs are compared by their registers
 MARGIN = 0.2  # how far an estimate may lie below the limit: over six standard errors
 
 _FACTORS = (seeds(REGISTERS, salt=4) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
