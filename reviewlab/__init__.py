@@ -3,8 +3,8 @@
 Cleans and joins business, user and review records, ranks categories,
 summarises locations, measures rating and activity distributions and growth,
 scores review sentiment from a lexicon, builds user and business feature
-tables, draws reproducible class-balanced samples and trains and evaluates
-star-rating models. Every operator is a function from DataFrames to
+tables, draws reproducible class-balanced samples, trains and evaluates
+star-rating models, and suggests users and restaurants to each other. Every operator is a function from DataFrames to
 DataFrames (or an MLlib pipeline), so they compose into one lazy plan that
 Catalyst optimises as a whole.
 
