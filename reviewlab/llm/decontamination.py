@@ -1,9 +1,11 @@
 """Benchmark passages in training text, found through a positional inverted index.
 
-Only rare words need looking up: every run of words that counts as a leak contains a
-rarest word, so the index stores the postings of those words alone. A posting holds the
-document, the position and the words around it, and the passage is confirmed by laying the
-benchmark item over it at the matching offset.
+1. Each window of a benchmark item is looked up by its rarest words alone. The index stores where
+   the documents have these words: one posting of document and position per occurrence.
+2. A posting's offset is its position less the word's place in the item. The words of a copied
+   passage share one offset, those of a changed one nearly do. So the postings are intersected
+   by document, item and offset, and only places that two words point to are looked at.
+3. There the item's windows are compared with the document's own words.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from reviewlab.sources.staging import stage_table
 
 WINDOW = 10
 NEAR_SHARE = 0.8
+RARE_WORDS = 3  # words that each window is looked up by; any two of them find it
+SLACK = 4  # how far words of a changed passage may have moved against each other
 # Anchors are broadcast; a larger benchmark is searched in several passes of at most this many.
 ANCHORS_PER_PASS = 100_000
 
@@ -53,23 +57,24 @@ def _postings(docs: DataFrame) -> DataFrame:
             .withColumn("term", F.lower("word")))
 
 
-def item_words(items: DataFrame) -> DataFrame:
-    """(item_id, words, need) of items that have words; ``need`` words in a row are a leak."""
+def item_windows(spark: SparkSession, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Items that have words, once each: entry (a key of id and text), item_id, words, need.
+
+    ``need`` words in a row are a leak: a window, or the whole of a shorter item.
+    """
     words = F.array_remove(_pieces(_fold(F.col("text"))), "")
-    return (items.select("item_id", words.alias("words")).where(F.size("words") > 0)
-            .dropDuplicates())
+    items = items.select("item_id", words.alias("words")).where(F.size("words") > 0).dropDuplicates()
+    return stage_table(spark, items.select(F.xxhash64("item_id", "words").alias("entry"), "item_id", "words",
+                                           F.least(F.size("words"), F.lit(window)).alias("need")), "benchmark-items")
 
 
-def rare_anchors(spark: SparkSession, docs: DataFrame, items: DataFrame,
-                 window: int = WINDOW) -> DataFrame:
-    """Places in the items to search from: the rarest word of each window of ``window`` words.
+def rare_words(spark: SparkSession, docs: DataFrame, items: DataFrame, each: int = RARE_WORDS) -> DataFrame:
+    """Places in the items to search from: the ``each`` rarest words of every window.
 
-    Columns: item_id, need, term, before (the words that precede it, nearest first), after.
-    Words that no document has are passed over; the rest of such a window can still be met nearby.
+    Columns: entry, need, term, place. Words that no document has are passed over, as a
+    window with such a word can only be met nearby.
     """
-    items = item_words(items).withColumn("need", F.least(F.size("words"), F.lit(window)))
-    items = stage_table(spark, items, "benchmark-items")
-    places = items.select("item_id", "words", "need", F.posexplode("words").alias("at", "word"))
+    places = items.select("entry", "need", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
     places = places.withColumn("term", F.lower("word"))
     terms = stage_table(spark, places.select("term").distinct(), "benchmark-terms")
     counts = None
@@ -79,18 +84,14 @@ def rare_anchors(spark: SparkSession, docs: DataFrame, items: DataFrame,
         counts = found if counts is None else counts.union(found)
     counts = stage_table(spark, counts, "term-counts")
 
-    starts = F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - F.col("need") + 1),
-                                  F.least("at", F.size("words") - F.col("need"))))
-    chosen = (places.join(counts, "term")
-              .select("item_id", "words", "need", "at", "term", "n", starts.alias("start"))
-              .groupBy("item_id", "words", "need", "start")
-              .agg(F.min_by(F.struct("at", "term"), F.struct("n", "at")).alias("rarest"))
-              .select("item_id", "words", "need", "rarest.*").distinct())
-    at, reach = F.col("at"), window - 1
-    before = F.reverse(F.slice("words", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach))))
-    anchors = chosen.select("item_id", "need", "term", before.alias("before"),
-                            F.slice("words", at + 2, F.lit(reach)).alias("after"))
-    return stage_table(spark, anchors, "anchors")
+    starts = F.explode(F.sequence(F.greatest(F.lit(0), F.col("place") - F.col("need") + 1),
+                                  F.least("place", F.col("size") - F.col("need"))))
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("n", "place", "term"))), 1, each)
+    chosen = (places.join(counts, "term").withColumn("start", starts)
+              .groupBy("entry", "need", "start").agg(rarest.alias("rarest"))
+              .select("entry", "need", F.explode("rarest").alias("word"))
+              .select("entry", "need", "word.term", "word.place").distinct())
+    return stage_table(spark, chosen, "rare-words")
 
 
 def _parts(table: DataFrame, key: str) -> list[DataFrame]:
@@ -100,57 +101,78 @@ def _parts(table: DataFrame, key: str) -> list[DataFrame]:
             for i in range(n)]
 
 
-def build_index(spark: SparkSession, docs: DataFrame, terms: DataFrame,
-                window: int = WINDOW) -> DataFrame:
-    """Store the postings of ``terms``: term, doc_id, at (from 0), before and after.
-
-    ``before`` (nearest first) and ``after`` are the up to ``window - 1`` words beside it.
-    """
-    at, reach = F.col("at"), window - 1
-    left = F.slice("words", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach)))
-    right = F.slice("words", at + 2, F.lit(reach))
+def build_index(spark: SparkSession, docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Store the postings of ``terms``: term, doc_id and at, the position from 0."""
     index = None
     for part in _parts(terms.select("term").distinct(), "term"):
-        rows = (_postings(docs).join(F.broadcast(part), "term")
-                .select("term", "doc_id", "at",
-                        F.reverse(F.split(_fold(F.array_join(left, " ")), " ")).alias("before"),
-                        F.split(_fold(F.array_join(right, " ")), " ").alias("after"),
-                        _fold(F.col("word")).alias("word")))
+        rows = _postings(docs).select("term", "doc_id", "at").join(F.broadcast(part), "term")
         index = rows if index is None else index.union(rows)
     return stage_table(spark, index, "postings")
 
 
-def _agreeing(one: Column, other: Column) -> Column:
-    """How many words two sequences share from their start on."""
-    same = F.zip_with(one, other, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    differs = F.array_position(same, False)
-    return F.when(differs > 0, differs - 1).otherwise(F.size(same))
-
+def intersect_postings(index: DataFrame, rare: DataFrame) -> DataFrame:
+    """Places in documents that two rare words of an item point to.
 
-def find_passages(index: DataFrame, anchors: DataFrame,
+    Columns: doc_id, entry, the range of their offsets (low, high) and of their places in the
+    item (head, tail). Offsets up to ``SLACK`` apart meet, as each counts for two overlapping ranges.
+    """
+    met = None
+    for part in _parts(rare, "term"):
+        rows = index.join(F.broadcast(part), "term").select(
+            "doc_id", "entry", "need", "place", (F.col("at") - F.col("place")).alias("offset"))
+        met = rows if met is None else met.union(rows)
+    span = F.floor(F.col("offset") / SLACK)
+    # A word alone is enough for an item of one word. Two words of one window are less than a
+    # window apart, unless a third one widens the range.
+    near = (F.col("tail") > F.col("head")) & ((F.col("tail") - F.col("head") < F.col("need")) | (F.col("n") > 2))
+    return (met.withColumn("span", F.explode(F.array(span - 1, span)))
+            .groupBy("doc_id", "entry", "need", "span")
+            .agg(F.min("offset").alias("low"), F.max("offset").alias("high"),
+                 F.min("place").alias("head"), F.max("place").alias("tail"), F.count("*").alias("n"))
+            .where((F.col("need") == 1) | near)
+            .select("doc_id", "entry", "low", "high", "head", "tail").distinct())
+
+
+def find_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, places: DataFrame,
                   near_share: float = NEAR_SHARE) -> DataFrame:
-    """Item passages in documents: doc_id, item_id, first, last (word positions), exact.
+    """Compare the items with the documents at ``places``: doc_id, item_id, need, starts.
 
-    Exact ones are runs of equal words around an anchor, long enough for the item. The
-    others are proximity matches: at least ``near_share`` of the item's words around the
-    anchor occur around the posting, in any order.
+    ``starts`` are the positions where ``need`` words in a row equal a window of the item. It is empty for
+    proximity matches: there at least ``near_share`` of a window's different words occur in any order.
     """
-    found = None
-    for part in _parts(anchors, "term"):
-        item = part.select("term", "item_id", "need", F.col("before").alias("item_before"),
-                           F.col("after").alias("item_after"))
-        back = _agreeing(F.col("before"), F.col("item_before"))
-        ahead = _agreeing(F.col("after"), F.col("item_after"))
-        beside = F.array_distinct(F.concat("item_before", "item_after"))
-        shared = F.size(F.array_intersect(beside, F.concat("before", "after")))
-        rows = (index.join(F.broadcast(item), "term")
-                .select("doc_id", "item_id", (F.col("at") - back).alias("first"),
-                        (F.col("at") + ahead).alias("last"), "need",
-                        (shared >= near_share * F.size(beside)).alias("near")))
-        rows = (rows.withColumn("exact", F.col("last") - F.col("first") + 1 >= F.col("need"))
-                .where("exact OR near").drop("need", "near"))
-        found = rows if found is None else found.union(rows)
-    return found
+    reach = items.select("entry", "need")
+    places = places.join(reach, "entry").groupBy("doc_id").agg(
+        F.collect_list(F.struct("entry", "need", "low", "high", "head", "tail")).alias("places"))
+    places = stage_table(spark, places, "places")
+    begin = F.greatest(F.col("low") + F.col("head") - F.col("need") + 1, F.lit(0))
+    there = F.slice("pieces", F.col("begin") + 1, F.col("high") + F.col("tail") + F.col("need") - F.col("begin"))
+    rows = (docs.join(places, "doc_id").select("doc_id", _pieces(F.col("text")).alias("pieces"), "places")
+            .select("doc_id", "pieces", F.explode("places").alias("p")).select("doc_id", "pieces", "p.*")
+            .withColumn("begin", begin)
+            .select("doc_id", "entry", "low", "high", "head", "tail", "begin",
+                    F.split(_fold(F.array_join(there, " ")), " ").alias("there"))
+            .join(items, "entry"))
+
+    need, width = F.col("need"), F.col("high") - F.col("low")
+    windows = F.sequence(F.greatest(F.col("head") - need + 1, F.lit(0)), F.least("tail", F.size("words") - need))
+
+    def words_at(position: Column, n: Column) -> Column:
+        return F.slice("there", F.greatest(position - F.col("begin"), F.lit(0)) + 1, n)
+
+    def window_at(start: Column) -> Column:
+        return F.slice("words", start + 1, need)
+
+    def copies(offset: Column) -> Column:
+        same = F.filter(windows, lambda s: (offset + s >= F.col("begin")) & (words_at(offset + s, need) == window_at(s)))
+        return F.transform(same, lambda s: offset + s)
+
+    def resembles(start: Column) -> Column:
+        wanted = F.array_distinct(window_at(start))
+        return F.size(F.array_intersect(wanted, words_at(F.col("low") + start, need + width))) >= near_share * F.size(wanted)
+
+    starts = F.flatten(F.transform(F.sequence("low", "high"), copies))
+    rows = rows.withColumn("starts", starts).where((F.size("starts") > 0) | F.exists(windows, resembles))
+    return stage_table(spark, rows.select("doc_id", "item_id", "need", "starts"), "passages")
 
 
 def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame,
@@ -165,12 +187,13 @@ def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame,
     items leaves every document clean. Other columns are ignored. doc_id is taken as unique.
     """
     docs = docs.select("doc_id", "text")
-    anchors = rare_anchors(spark, docs, items.select("item_id", "text"), window)
-    index = build_index(spark, docs, anchors, window)
-    passages = stage_table(spark, find_passages(index, anchors), "passages")
+    items = item_windows(spark, items.select("item_id", "text"), window)
+    rare = rare_words(spark, docs, items)
+    places = intersect_postings(build_index(spark, docs, rare), rare)
+    passages = find_passages(spark, docs, items, places).withColumn("exact", F.size("starts") > 0)
 
-    exact = passages.where("exact")
-    spans = exact.groupBy("doc_id", "first").agg(F.max("last").alias("last"))
+    spans = (passages.select("doc_id", "need", F.explode("starts").alias("first"))
+             .groupBy("doc_id", "first").agg((F.col("first") + F.max("need") - 1).alias("last")))
     reached = F.expr("max(last) OVER (PARTITION BY doc_id ORDER BY first "
                      "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     new = F.col("last") - F.greatest(F.col("first") - 1, F.coalesce("reached", F.lit(-1)))

@@ -131,13 +131,26 @@ def test_contamination_matches_every_window(spark, docs, texts, nothing):
     assert contamination(spark, nothing, table).count() == 0
 
 
-def test_proximity_match_of_a_changed_passage(spark):
+@pytest.mark.parametrize("changed", [3, 5, 8])
+def test_proximity_match_of_a_changed_passage(spark, changed):
     words = [f"w{i}" for i in range(12)]
-    changed = " ".join(["extra" if i == 3 else w for i, w in enumerate(words)])
-    docs = spark.createDataFrame([(1, changed), (2, "w5 alone")], "doc_id long, text string")
+    altered = " ".join(["extra" if i == changed else w for i, w in enumerate(words)])
+    apart = " other" * 20
+    common = apart.join(2 * [w for w in words if w != "w5"])  # makes w5 the rarest word
+    docs = spark.createDataFrame([(1, altered), (2, "w5 alone"), (3, common)],
+                                 "doc_id long, text string")
     item = spark.createDataFrame([(1, " ".join(words)), (2, "extra")], "item_id long, text string")
     got = {r.doc_id: (r.n_items, r.n_near_items) for r in contamination(spark, docs, item).collect()}
-    assert got == {1: (1, 1), 2: (0, 0)}
+    assert got == {1: (1, 1), 2: (0, 0), 3: (0, 0)}
+
+
+def test_passage_with_a_word_put_in_is_met_nearby(spark):
+    words = [f"w{i}" for i in range(12)]
+    docs = spark.createDataFrame([(1, " ".join(words[:6] + ["new"] + words[6:])), (2, " ".join(words))],
+                                 "doc_id long, text string")
+    item = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    got = {r.doc_id: (r.n_items, r.n_near_items) for r in contamination(spark, docs, item).collect()}
+    assert got == {1: (0, 1), 2: (1, 0)}
 
 
 @pytest.mark.parametrize("order, home_bytes", [(2, 8 << 20), (2, 4000), (3, 4000)])
