@@ -58,13 +58,13 @@ def _postings(docs: DataFrame) -> DataFrame:
 
 
 def item_windows(spark: SparkSession, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Items that have words, once each: entry (a key of id and text), item_id, words, need.
+    """Items that have words, once each: entry (a number), item_id, words, need.
 
     ``need`` words in a row are a leak: a window, or the whole of a shorter item.
     """
     words = F.array_remove(_pieces(_fold(F.col("text"))), "")
     items = items.select("item_id", words.alias("words")).where(F.size("words") > 0).dropDuplicates()
-    return stage_table(spark, items.select(F.xxhash64("item_id", "words").alias("entry"), "item_id", "words",
+    return stage_table(spark, items.select(F.monotonically_increasing_id().alias("entry"), "item_id", "words",
                                            F.least(F.size("words"), F.lit(window)).alias("need")), "benchmark-items")
 
 
@@ -113,8 +113,9 @@ def build_index(spark: SparkSession, docs: DataFrame, terms: DataFrame) -> DataF
 def intersect_postings(index: DataFrame, rare: DataFrame) -> DataFrame:
     """Places in documents that two rare words of an item point to.
 
-    Columns: doc_id, entry, the range of their offsets (low, high) and of their places in the
-    item (head, tail). Offsets up to ``SLACK`` apart meet, as each counts for two overlapping ranges.
+    Columns: doc_id, entry, need, the range of their offsets (low, high) and of their places in the
+    item (head, tail). Offsets up to ``SLACK`` apart meet, as each counts for two overlapping ranges,
+    so a place can be there twice. The rows are dealt by doc_id.
     """
     met = None
     for part in _parts(rare, "term"):
@@ -125,12 +126,13 @@ def intersect_postings(index: DataFrame, rare: DataFrame) -> DataFrame:
     # A word alone is enough for an item of one word. Two words of one window are less than a
     # window apart, unless a third one widens the range.
     near = (F.col("tail") > F.col("head")) & ((F.col("tail") - F.col("head") < F.col("need")) | (F.col("n") > 2))
-    return (met.withColumn("span", F.explode(F.array(span - 1, span)))
+    # Dealt by document before the ranges double them; nothing after this moves them again.
+    return (met.repartition("doc_id").withColumn("span", F.explode(F.array(span - 1, span)))
             .groupBy("doc_id", "entry", "need", "span")
             .agg(F.min("offset").alias("low"), F.max("offset").alias("high"),
                  F.min("place").alias("head"), F.max("place").alias("tail"), F.count("*").alias("n"))
             .where((F.col("need") == 1) | near)
-            .select("doc_id", "entry", "low", "high", "head", "tail").distinct())
+            .select("doc_id", "entry", "need", "low", "high", "head", "tail"))
 
 
 def find_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, places: DataFrame,
@@ -140,10 +142,8 @@ def find_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, places
     ``starts`` are the positions where ``need`` words in a row equal a window of the item. It is empty for
     proximity matches: there at least ``near_share`` of a window's different words occur in any order.
     """
-    reach = items.select("entry", "need")
-    places = places.join(reach, "entry").groupBy("doc_id").agg(
-        F.collect_list(F.struct("entry", "need", "low", "high", "head", "tail")).alias("places"))
-    places = stage_table(spark, places, "places")
+    places = places.groupBy("doc_id").agg(
+        F.collect_set(F.struct("entry", "need", "low", "high", "head", "tail")).alias("places"))
     begin = F.greatest(F.col("low") + F.col("head") - F.col("need") + 1, F.lit(0))
     there = F.slice("pieces", F.col("begin") + 1, F.col("high") + F.col("tail") + F.col("need") - F.col("begin"))
     rows = (docs.join(places, "doc_id").select("doc_id", _pieces(F.col("text")).alias("pieces"), "places")
