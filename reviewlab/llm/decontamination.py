@@ -52,9 +52,8 @@ def _postings(docs: DataFrame) -> DataFrame:
     """One row per word. The term is lower-cased in full, so it finds every spelling of a word
     that is equal after lower-casing A-Z; the confirmation compares the exact form."""
     # The outer form spares a second split of every text, made only to skip empty arrays.
-    return (docs.select("doc_id", _pieces(F.col("text")).alias("words"))
-            .select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
-            .withColumn("term", F.lower("word")))
+    return (docs.select("doc_id", F.posexplode_outer(_pieces(F.col("text"))).alias("at", "word"))
+            .select("doc_id", "at", F.lower("word").alias("term")))
 
 
 def item_windows(spark: SparkSession, items: DataFrame, window: int = WINDOW) -> DataFrame:
