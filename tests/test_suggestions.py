@@ -8,11 +8,14 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reviewlab.operators import suggestions as ops
 from reviewlab.operators.numbering import number_rows
 from reviewlab.operators.suggestions import recommend_restaurants, split_class, split_points, suggest_users
 from reviewlab.plans import suggestions
+from reviewlab.sources.staging import stage_table
 from tests.conftest import data_dir
 
 FEATURES = ["stars", "mood", "taste"]
@@ -91,3 +94,29 @@ def test_numbers_equal_row_numbers_in_groups_of_any_size(spark):
     numbered = number_rows(spark, rows, ["g"], ["o"])
     plain = rows.selectExpr("*", "CAST(row_number() OVER (PARTITION BY g ORDER BY o) AS bigint) AS place")
     assert numbered.exceptAll(plain).count() == plain.exceptAll(numbered).count() == 0
+
+
+def test_restaurants_meet_few_classes_of_users(spark, model, monkeypatch):
+    """In a made-up city no table of restaurants and users outgrows its users, and the best are found."""
+    sizes = []
+
+    def staged(session, rows, name):
+        table = stage_table(session, rows, name)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(ops, "stage_table", staged)
+    monkeypatch.setattr(ops, "VENUES_AT_ONCE", 3, raising=False)
+    monkeypatch.setattr(ops, "CLASSES_AT_ONCE", 7, raising=False)
+    place = [F.lit("s").alias("state"), F.lit("c").alias("city")]
+    users = spark.range(1500).select(F.concat(F.lit("u"), "id").alias("user_id"), *place,
+                                     *[(_noise("id", f, 100) / 10).alias(f) for f in ("mood", "taste")])
+    restaurants = spark.range(200).select(F.concat(F.lit("r"), "id").alias("business_id"), *place,
+                                          (F.col("id") % 100 / 10).alias("stars"))
+    visited = restaurants.select("business_id", F.lit("u7").alias("user_id"))
+    found = suggest_users(spark, restaurants, users, visited, model, FEATURES, ["mood", "taste"])
+    order = Window.partitionBy("business_id").orderBy(F.desc("prediction"), "user_id")
+    want = (model.transform(restaurants.join(users.where("user_id != 'u7'"), ["state", "city"]))
+            .withColumn("rank", F.row_number().over(order)).where("rank <= 10").select(*found.columns))
+    assert sorted(found.collect()) == sorted(want.collect())
+    assert max(sizes) == 1500
