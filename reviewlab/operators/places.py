@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlab.functions.text import UNICODE_SPACE, strip_unicode_space
 from reviewlab.operators.components import connected_components
 from reviewlab.operators.market import EARTH_RADIUS_KM, distance_km, kinds
+from reviewlab.operators.numbering import number_rows
 from reviewlab.sources.staging import stage_table
 
 
@@ -62,7 +63,76 @@ def resolve_places(spark: SparkSession, businesses: DataFrame, shortest: int = 5
             .select("state", "city", "businesses", "place_state", "place"))
 
 
-FIRST_KM, WIDER = 0.5, 4.0
+AXES = ["x", "y", "z"]
+FINEST_BITS = 21  # the finest cubes have an edge of 6 m
+FINEST_KM = 2 * EARTH_RADIUS_KM / 2**FINEST_BITS
+AT_ONCE = 10_000
+
+
+def _on_curve() -> Column:
+    """A place's position on a curve that leaves no cube before it has been to all places in it."""
+    def side(axis: str, cubes: Column) -> Column:
+        return F.floor(F.col(axis) / (cubes * FINEST_KM)) % 2
+
+    sizes = F.array(*[F.lit(1 << bit) for bit in reversed(range(FINEST_BITS))])
+    return F.aggregate(sizes, F.lit(0).cast("long"), lambda passed, cubes: (
+        passed * 8 + side("x", cubes) * 4 + side("y", cubes) * 2 + side("z", cubes)))
+
+
+def _reach(spark: SparkSession, tagged: DataFrame, k: int) -> DataFrame:
+    """Per business_id, a distance (km) within which it has ``k`` open others of one of its kinds.
+
+    It is the distance of the ``k``-th nearest among the ``k`` before and the ``k`` after it on the curve.
+    Without as many others of any kind it is more than the way around the Earth.
+    """
+    placed = number_rows(spark, tagged, ["kind"], ["curve", "business_id", "latitude", "longitude"],
+                         counted=F.col("open"))
+    block = F.floor(F.col("place") / AT_ONCE)
+    blocks = F.array_distinct(F.array(*[F.floor((F.col("place") + i) / AT_ONCE) for i in (-k, 0, k)]))
+    around = Window.partitionBy("kind", "block").orderBy("place").rangeBetween(-k, k)
+    others = F.collect_list(F.when(F.col("open"), F.struct("business_id", "latitude", "longitude"))).over(around)
+    near = (placed.withColumn("block", F.explode(blocks)).withColumn("others", others)
+            .where(F.col("block") == block))
+    km = F.transform(F.filter("others", lambda o: o["business_id"] != F.col("business_id")), lambda o: distance_km(
+        F.col("latitude"), F.col("longitude"), o["latitude"], o["longitude"]))
+    # A little more than the distance, so that rounding never leaves out the last of the k.
+    reach = F.min(F.get(F.array_sort(km), F.lit(k - 1))) * (1 + 1e-9) + 1e-6
+    return near.groupBy("business_id").agg(F.coalesce(reach, F.lit(8 * EARTH_RADIUS_KM)).alias("reach"))
+
+
+def near_pairs(spark: SparkSession, restaurants: DataFrame, k: int, ignored: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs of a restaurant and an open one that shares a tag: the ``k`` nearest and few others.
+
+    Columns: business_id, alternative_id, km. Places lie in cubes around the Earth's centre, so the poles and the
+    date line make no difference. Each restaurant first learns how far it has to look, and then looks into the
+    up to eight cubes of about that size that it can reach. So it meets few others in dense cities too. Of those that
+    share a spot and a tag only the ``k + 1`` smallest ids are met, as no more can be among anyone's nearest.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = dict(zip(AXES, (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))))
+    tagged = (restaurants.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+              .select("business_id", "is_open", "latitude", "longitude", F.explode(kinds(ignored=ignored)).alias("kind"))
+              .groupBy("business_id", "latitude", "longitude", "kind")
+              .agg(F.coalesce(F.max(F.col("is_open") == 1), F.lit(False)).alias("open"))
+              .withColumns({axis: (v + 1) * EARTH_RADIUS_KM for axis, v in axes.items()}))
+    tagged = stage_table(spark, tagged.withColumn("curve", _on_curve()), "tagged-restaurants")
+
+    edge = FINEST_KM * F.pow(F.lit(2.0), F.col("level"))
+    looking = tagged.join(_reach(spark, tagged, k), "business_id").withColumn(
+        "level", F.greatest(F.lit(0), F.ceil(F.log2(2 * F.col("reach") / FINEST_KM))))
+    looking = stage_table(spark, looking.drop("open", "curve"), "looking-restaurants")
+    asked = looking
+    for axis in AXES:
+        first, last = [F.floor((F.col(axis) + sign * F.col("reach")) / edge) for sign in (-1, 1)]
+        asked = asked.withColumn(axis, F.explode(F.sequence(first, last)))
+    at_spot = Window.partitionBy("kind", "latitude", "longitude").orderBy("business_id")
+    others = (tagged.where("open").withColumn("_n", F.row_number().over(at_spot)).where(F.col("_n") <= k + 1)
+              .join(looking.select("kind", "level").distinct(), "kind")
+              .select("kind", "level", F.col("business_id").alias("alternative_id"), F.col("latitude").alias("other_lat"),
+                      F.col("longitude").alias("other_lon"), *[F.floor(F.col(axis) / edge).alias(axis) for axis in AXES]))
+    km = distance_km(F.col("latitude"), F.col("longitude"), F.col("other_lat"), F.col("other_lon"))
+    return (asked.join(others, ["kind", "level", *AXES]).where("business_id != alternative_id")
+            .withColumn("km", km).where("km <= reach").select("business_id", "alternative_id", "km").distinct())
 
 
 def nearest_of_a_kind(spark: SparkSession, restaurants: DataFrame, k: int = 5,
@@ -70,40 +140,7 @@ def nearest_of_a_kind(spark: SparkSession, restaurants: DataFrame, k: int = 5,
     """The ``k`` nearest open restaurants that share a tag with each restaurant, at any distance.
 
     Columns: business_id, rank, alternative_id, km; ties go to the smaller alternative_id.
-
-    Places lie in cubes around the Earth's centre. All places within a cube's edge length are in
-    the same or touching cubes, at the poles and the date line too. A restaurant that finds
-    ``k`` others within that distance is done; only the rest go on with wider cubes, so dense
-    cities are settled with small cubes and each restaurant meets few others.
     """
-    placed = stage_table(spark, restaurants.where("latitude IS NOT NULL AND longitude IS NOT NULL").select(
-        "business_id", "is_open", "latitude", "longitude", kinds(ignored=ignored).alias("kinds")), "placed-restaurants")
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     order = Window.partitionBy("business_id").orderBy("km", "alternative_id")
-    left, found, edge = placed, None, FIRST_KM
-    while True:
-        cells = {c: F.floor(v * EARTH_RADIUS_KM / edge) for c, v in axes.items()}
-        around = left.withColumns(cells).withColumn("kind", F.explode("kinds"))
-        for axis in axes:
-            around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-        others = placed.where("is_open = 1").withColumns(cells).select(
-            F.col("business_id").alias("alternative_id"), F.col("latitude").alias("other_lat"),
-            F.col("longitude").alias("other_lon"), F.explode("kinds").alias("kind"), *axes)
-        km = distance_km(F.col("latitude"), F.col("longitude"), F.col("other_lat"), F.col("other_lon"))
-        met = (around.join(others, ["kind", *axes]).where("business_id != alternative_id")
-               .select("business_id", "alternative_id", km.alias("km")).distinct()
-               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
-        met = stage_table(spark, met, "near-restaurants")
-        last_round = edge > 2 * EARTH_RADIUS_KM
-        if last_round:
-            settled = met
-        else:
-            near = met.where(F.col("km") < edge * (1 - 1e-9)).groupBy("business_id").count()
-            done = stage_table(spark, near.where(F.col("count") == k).select("business_id"), "settled")
-            settled = met.join(done, "business_id", "left_semi")
-            left = stage_table(spark, left.join(done, "business_id", "left_anti"), "unsettled")
-        found = settled if found is None else found.unionByName(settled)
-        if last_round or left.isEmpty():
-            return found.select("business_id", "rank", "alternative_id", "km")
-        edge *= WIDER
+    return (near_pairs(spark, restaurants, k, ignored).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k).select("business_id", "rank", "alternative_id", "km"))

@@ -9,7 +9,8 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from reviewlab.operators.places import nearest_of_a_kind, resolve_places
+from reviewlab.operators.numbering import number_rows
+from reviewlab.operators.places import near_pairs, nearest_of_a_kind, resolve_places
 from reviewlab.plans import places
 from tests.conftest import data_dir
 
@@ -103,3 +104,29 @@ def test_nearest_across_poles_date_line_and_empty_regions(spark):
     # Places at one spot may swap where the two ways of computing a distance round apart.
     assert sum(found[k][0] != want[k][0] for k in want) <= 6
     assert nearest_of_a_kind(spark, df.where(F.lit(False))).count() == 0
+
+
+def test_dense_city_is_not_compared_as_a_whole(spark):
+    """Made-up restaurants of one kind within 300 m, every fourth at the same spot, a run of them closed."""
+    def at(salt):
+        return F.when(F.col("id") % 4 > 0, F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(3000)) / 1e6).otherwise(0.001)
+
+    df = spark.range(2000).select(F.format_string("b%04d", "id").alias("business_id"), (40 + at("a")).alias("latitude"),
+                                  (at("o") - 75).alias("longitude"), F.lit("Thai").alias("categories"),
+                                  F.col("id").between(0, 99).cast("int").alias("closed")).withColumn("is_open", 1 - F.col("closed"))
+    assert near_pairs(spark, df, 5).count() < 40 * 2000
+    rows = df.collect()
+    found = {}
+    for r in nearest_of_a_kind(spark, df).collect():
+        found.setdefault(r.business_id, {})[r.rank] = (r.km, r.alternative_id)
+    assert [found["b0104"][i] for i in range(1, 6)] == [(0, f"b{i:04}") for i in (100, 108, 112, 116, 120)]
+    assert len(found) == 2000
+    for a in rows[::50]:
+        near = sorted(km(a[1:3], b[1:3]) for b in rows if b.is_open and b.business_id != a.business_id)[:5]
+        assert np.allclose([found[a.business_id][i][0] for i in range(1, 6)], near, atol=1e-6)
+
+
+def test_rows_that_do_not_count_get_the_number_before_them(spark):
+    rows = spark.range(1000).select(F.lit(1).alias("g"), F.col("id").alias("o"))
+    numbered = number_rows(spark, rows, ["g"], ["o"], counted=F.col("o") % 3 == 0)
+    assert numbered.where("place != floor(o / 3) + 1").count() == 0 < numbered.count()
