@@ -2,11 +2,10 @@
 
 Text is tokenised once into maximal runs of Unicode letters and apostrophes
 (lower-cased for lookup); each token is looked up in the lexicon, held as a
-map column, and the review is scored by one left fold (``aggregate``) over
-its tokens. The fold's state carries the previous three lexicon entries (for
-negation and boosters), whether a contrast word was seen and running sums,
-so a review is scored inside its own row: no explode, no join, no shuffle,
-and each token is visited once. Because every intermediate value is a lambda
+map column, and the review is scored by one left fold (``aggregate``). The
+fold's state carries what came shortly before (for negation and boosters),
+whether a contrast word was seen and running sums, so a review is scored
+inside its own row: no explode, no join, no shuffle. Because every intermediate value is a lambda
 variable of the fold, the optimiser can push a filter on the scores below
 other operators without duplicating the scoring.
 
@@ -36,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOKEN_PATTERN = r"[\p{L}']+"
+REACH = 3  # how many tokens after it a booster or negation has an effect
 
 ENTRY = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -88,10 +88,13 @@ def lookup(lex: Column, term: Column) -> Column:
     return F.try_element_at(F.try_element_at(lex, _bucket(term)), term)
 
 
+def tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+
+
 def looked_up_tokens(text: Column, lex: Column) -> Column:
-    """Array of struct(o: original token, e: lexicon entry or null)."""
-    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0),
-                       lambda o: F.struct(o.alias("o"), lookup(lex, F.lower(o)).alias("e")))
+    """Array of struct(o: original token, at: its number, e: lexicon entry or null)."""
+    return F.transform(tokens(text), lambda o, i: F.struct(o.alias("o"), i.alias("at"), lookup(lex, F.lower(o)).alias("e")))
 
 
 def _kind_is(entry: Column, kind: str) -> Column:
@@ -143,64 +146,73 @@ def review_score(text: Column, lex: Column, rule: ReviewRule = ReviewRule()) ->
 
     A word's value is (valence + sign * (boosters + caps)) * negation, and
     the clause weights apply to the sums before and after the first contrast
-    word. Caps emphasis counts only when the text also has lower-case
-    tokens, so the fold keeps the caps share apart and adds it at the end.
+    word. Only terms of the lexicon are folded; their places in the text tell
+    which boosters and negations are near enough. Caps emphasis counts only when
+    the text also has lower-case tokens, so the fold keeps the caps share apart
+    and adds it at the end.
     """
-    zero = F.lit(0.0)
-    init = F.struct(_null_entry().alias("e1"), _null_entry().alias("e2"), _null_entry().alias("e3"),
-                    F.lit(False).alias("contrast"), F.lit(False).alias("mixed"),
-                    zero.alias("base_before"), zero.alias("caps_before"),
-                    zero.alias("base_after"), zero.alias("caps_after"),
-                    zero.alias("ssum"), F.lit(0).alias("sn"))
-
-    def booster(prev: Column, decay: float) -> Column:
-        return F.when(_kind_is(prev, "booster"),
-                      F.coalesce(prev.getField("valence"), zero) * F.lit(decay)).otherwise(zero)
+    zero, far = F.lit(0.0), F.lit(-REACH - 1)
+    no_booster = F.struct(far.alias("at"), zero.alias("valence"))
+    init = F.struct(F.struct(*[no_booster.alias(b) for b in ("b1", "b2", "b3")]).alias("boosters"),
+                    far.alias("negation_at"), F.lit(False).alias("contrast"),
+                    F.struct(*[zero.alias(c) for c in ("base_before", "caps_before", "base", "caps", "ssum")],
+                             F.lit(0).alias("sn")).alias("sums"))
 
     def step(acc, x):
-        o, e = x.getField("o"), x.getField("e")
-        e1, e2, e3 = acc.getField("e1"), acc.getField("e2"), acc.getField("e3")
-        word = _kind_is(e, "word")
+        o, at, e = x.getField("o"), x.getField("at"), x.getField("e")
+        boosters, sums, kind = acc.getField("boosters"), acc.getField("sums"), e.getField("kind")
+        last = [boosters.getField(b) for b in ("b1", "b2", "b3")]
         v0 = F.coalesce(e.getField("valence"), zero)
         sign = F.signum(v0)
-        boost = (booster(e1, rule.booster_decay[0]) + booster(e2, rule.booster_decay[1])
-                 + booster(e3, rule.booster_decay[2]))
-        negf = F.when(_kind_is(e1, "negation") | _kind_is(e2, "negation") | _kind_is(e3, "negation"),
-                      F.lit(rule.negation_scale)).otherwise(F.lit(1.0))
+
+        def boost_of(booster: Column) -> Column:
+            distance = at - booster.getField("at")
+            decay = F.when(distance == 1, rule.booster_decay[0]).when(distance == 2, rule.booster_decay[1])
+            return F.when(distance <= REACH, booster.getField("valence") * decay.otherwise(rule.booster_decay[2])) \
+                    .otherwise(zero)
+
+        boost = F.when(at - last[0].getField("at") <= REACH, boost_of(last[0]) + boost_of(last[1]) + boost_of(last[2])) \
+                 .otherwise(zero)
+        negf = F.when(at - acc.getField("negation_at") <= REACH, F.lit(rule.negation_scale)).otherwise(F.lit(1.0))
         caps_token = (o == F.upper(o)) & (o != F.lower(o))
-        base = F.when(word, (v0 + sign * boost) * negf).otherwise(zero)
-        caps = F.when(word & caps_token, sign * F.lit(rule.caps_boost) * negf).otherwise(zero)
-        after = acc.getField("contrast")
         subj = e.getField("subjectivity")
-        has_subj = word & subj.isNotNull()
         subj_v = subj
         if rule.boosted_subjectivity:
             subj_v = F.least(F.greatest(subj * (1 + boost), zero), F.lit(1.0))
+        with_word = F.struct(
+            sums.getField("base_before").alias("base_before"), sums.getField("caps_before").alias("caps_before"),
+            (sums.getField("base") + (v0 + sign * boost) * negf).alias("base"),
+            (sums.getField("caps") + F.when(caps_token, sign * F.lit(rule.caps_boost) * negf).otherwise(zero)).alias("caps"),
+            (sums.getField("ssum") + F.when(subj.isNotNull(), subj_v).otherwise(zero)).alias("ssum"),
+            (sums.getField("sn") + F.when(subj.isNotNull(), F.lit(1)).otherwise(F.lit(0))).alias("sn"))
+        new_clause = F.struct(
+            sums.getField("base").alias("base_before"), sums.getField("caps").alias("caps_before"),
+            zero.alias("base"), zero.alias("caps"), sums.getField("ssum").alias("ssum"), sums.getField("sn").alias("sn"))
         return F.struct(
-            e.alias("e1"), e1.alias("e2"), e2.alias("e3"),
-            (after | _kind_is(e, "contrast")).alias("contrast"),
-            (acc.getField("mixed") | (o != F.upper(o))).alias("mixed"),
-            (acc.getField("base_before") + F.when(after, zero).otherwise(base)).alias("base_before"),
-            (acc.getField("caps_before") + F.when(after, zero).otherwise(caps)).alias("caps_before"),
-            (acc.getField("base_after") + F.when(after, base).otherwise(zero)).alias("base_after"),
-            (acc.getField("caps_after") + F.when(after, caps).otherwise(zero)).alias("caps_after"),
-            (acc.getField("ssum") + F.when(has_subj, subj_v).otherwise(zero)).alias("ssum"),
-            (acc.getField("sn") + F.when(has_subj, F.lit(1)).otherwise(F.lit(0))).alias("sn"))
-
-    bangs = F.length(text) - F.length(F.regexp_replace(text, "!", ""))
+            F.when(kind == "booster", F.struct(F.struct(at.alias("at"), v0.alias("valence")).alias("b1"),
+                                               last[0].alias("b2"), last[1].alias("b3")))
+             .otherwise(boosters).alias("boosters"),
+            F.when(kind == "negation", at).otherwise(acc.getField("negation_at")).alias("negation_at"),
+            (acc.getField("contrast") | (kind == "contrast")).alias("contrast"),
+            F.when(kind == "word", with_word).when((kind == "contrast") & ~acc.getField("contrast"), new_clause)
+             .otherwise(sums).alias("sums"))
+
+    bangs = F.length(text) - F.length(F.replace(text, F.lit("!")))
     emphasis = F.least(bangs, F.lit(rule.max_exclamations)) * F.lit(rule.exclamation_boost)
 
     def finish(acc):
-        caps_on = F.when(acc.getField("mixed"), F.lit(1.0)).otherwise(zero)
-        before = acc.getField("base_before") + acc.getField("caps_before") * caps_on
-        after = acc.getField("base_after") + acc.getField("caps_after") * caps_on
-        s = F.when(acc.getField("contrast"),
-                   before * F.lit(rule.before_contrast) + after * F.lit(rule.after_contrast)) \
-             .otherwise(before)
+        contrast, sums = acc.getField("contrast"), acc.getField("sums")
+        emphasised = (sums.getField("caps_before") != 0) | (sums.getField("caps") != 0)
+        mixed = F.exists(tokens(text), lambda o: o != F.upper(o))
+        caps_on = F.when(emphasised & mixed, F.lit(1.0)).otherwise(zero)
+        before = sums.getField("base_before") + sums.getField("caps_before") * caps_on
+        after = sums.getField("base") + sums.getField("caps") * caps_on
+        s = F.when(contrast, before * F.lit(rule.before_contrast) + after * F.lit(rule.after_contrast)).otherwise(after)
         s = F.when(F.abs(s) > 1e-9, s).otherwise(zero)  # what cancels out but for rounding has no sign
-        return F.struct(s.alias("s"), _mean(acc.getField("ssum"), acc.getField("sn")).alias("subjectivity"))
+        return F.struct(s.alias("s"), _mean(sums.getField("ssum"), sums.getField("sn")).alias("subjectivity"))
 
-    raw = F.aggregate(looked_up_tokens(text, lex), init, step, finish)
+    known = F.filter(looked_up_tokens(text, lex), lambda x: x.getField("e").getField("kind").isNotNull())
+    raw = F.aggregate(known, init, step, finish)
     # Bind the fold's result once more so the emphasis adds to ``s`` without
     # repeating the fold.
     return F.aggregate(F.array(raw), F.lit(None).cast("struct<polarity:double,subjectivity:double>"),

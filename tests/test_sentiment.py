@@ -48,6 +48,23 @@ def test_plain_rule_values(spark):
     assert s["it was GOOD"] == s["it was good"]
 
 
+def test_distance_of_boosters_and_negations_counts_all_words(spark):
+    """Made-up terms and texts: words outside the lexicon are not folded, but still count as distance."""
+    lexicon = spark.createDataFrame(
+        [("good", 2.0, 0.5, "word"), ("flat", None, None, "word"), ("very", 0.5, None, "booster"),
+         ("quite", None, None, "booster"), ("not", None, None, "negation"), ("but", None, None, "contrast"),
+         ("x", 3.0, 1.0, None)], "term string, valence double, subjectivity double, kind string")
+    sums = {"very good": 2.5, "very x good": 2.475, "very x x good": 2.45, "very x x x good": 2.0,
+            "very very quite good": 2.925, "not x x good": -1.48, "not x x x good": 2.0, "flat": 0.0,
+            "good but x good but good": 7.0, "GOOD x": 2.733, "GOOD X": 2.0, "GOOD ⓐ": 2.0, "": 0.0, None: None}
+    df = spark.createDataFrame([(text,) for text in sums], "text string")
+    scored = review_scores(df, "text", lexicon)
+    for row in scored.collect():
+        s = sums[row.text]
+        assert row.polarity is None if s is None else abs(row.polarity - s / (s * s + 15) ** 0.5) < 1e-12, row
+    assert "aggregate(filter(transform(regexp_extract_all(" in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_large_lexicon_gives_same_scores(spark):
     """Thousands of extra made-up terms change no score of texts without them."""
     lexicon = load_table(spark, data_dir("sf0.001"), "lexicon")
