@@ -58,10 +58,10 @@ class ReviewRule:
     boosted_subjectivity: bool = True  # boosters change a word's subjectivity too
 
 
-# Spark looks a key up in a map by scanning its keys, so the lexicon is held
-# as a map of hash buckets to small maps: a lookup scans the bucket numbers
-# and then one bucket's terms, about B + N / B comparisons instead of N.
-LEXICON_BUCKETS = 64
+# Spark looks a key up in a map by scanning its keys, but goes straight to an
+# element of an array. So the lexicon is held as an array of small maps by hash
+# bucket: a lookup compares one bucket's terms, about N / B instead of N.
+LEXICON_BUCKETS = 1024
 
 
 def _bucket(term: Column) -> Column:
@@ -69,7 +69,7 @@ def _bucket(term: Column) -> Column:
 
 
 def lexicon_map(lexicon: DataFrame) -> Column:
-    """The lexicon as map bucket -> map term -> struct(kind, valence, subjectivity).
+    """The lexicon as array by bucket of map term -> struct(kind, valence, subjectivity).
 
     It is a scalar subquery: Spark evaluates it once per query and ships the
     value to every task, as with a broadcast. The lexicon is a fixed word
@@ -80,12 +80,14 @@ def lexicon_map(lexicon: DataFrame) -> Column:
                      F.col("subjectivity").cast("double").alias("subjectivity"))
     buckets = (lexicon.groupBy(_bucket(F.col("term")).alias("bucket"))
                .agg(F.map_from_entries(F.collect_list(F.struct(F.col("term"), entry))).alias("terms")))
-    return buckets.select(F.map_from_entries(F.collect_list(F.struct("bucket", "terms")))).scalar()
+    by_bucket = buckets.select(F.map_from_entries(F.collect_list(F.struct("bucket", "terms"))).alias("found"))
+    return by_bucket.select(F.transform(F.sequence(F.lit(0), F.lit(LEXICON_BUCKETS - 1)),
+                                        lambda bucket: F.try_element_at("found", bucket))).scalar()
 
 
 def lookup(lex: Column, term: Column) -> Column:
     """The lexicon entry of a lower-cased term, or null."""
-    return F.try_element_at(F.try_element_at(lex, _bucket(term)), term)
+    return F.try_element_at(F.get(lex, _bucket(term)), term)
 
 
 def tokens(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from reviewlab.functions.sentiment import lexicon_scores, review_scores
+from reviewlab.functions.sentiment import lexicon_map, lexicon_scores, lookup, review_scores
 from reviewlab.plans.sentiment import sentiment_without_lexicon
 from reviewlab.sources.opinion_words import opinion_lexicon
 from reviewlab.sources.tables import load_lexicon, load_table
@@ -80,6 +80,17 @@ def test_large_lexicon_gives_same_scores(spark):
     assert big_scores.exceptAll(small_scores).count() == 0
 
 
+def test_terms_are_found_in_an_array_without_a_scan_of_buckets(spark):
+    lexicon = opinion_lexicon(spark)
+    held = spark.range(1).select(lexicon_map(lexicon).alias("lex"))
+    assert held.schema["lex"].dataType.typeName() == "array"
+    found = held.crossJoin(lexicon).select("term", lookup(F.col("lex"), F.col("term")).getField("kind").alias("kind"))
+    assert found.exceptAll(lexicon.select("term", "kind")).isEmpty()
+    texts = spark.createDataFrame([("good",), (None,)], "text string")
+    without = review_scores(texts, "text", lexicon.where("false")).collect()
+    assert {(r.text, r.polarity, r.subjectivity) for r in without} == {("good", 0.0, 0.0), (None, None, None)}
+
+
 def test_own_words_keep_the_laws_and_follow_the_stars(spark):
     texts = ["The food was excellent.", "The food was terrible.", "not good", "good", "very good", "line\n\nterrible",
              "", "nothing here", None]
